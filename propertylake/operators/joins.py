@@ -1,0 +1,24 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; stops counting past that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(left: DataFrame, lookup: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``left`` to a lookup table, broadcasting it only when its size allows.
+
+    A lookup over ``max_rows`` rows takes the ordinary shuffle join, which AQE
+    may still turn into a broadcast once it sees real sizes.
+    """
+    right = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    return left.join(right, on=on, how=how)
