@@ -5,13 +5,20 @@ registered as views under their own names. Tests run each statement in
 DuckDB and compare its rows with the job's.
 """
 
+
+
+def clean_sql(source: str) -> str:
+    """Clean rows with their id over the raw-shaped relation ``source``."""
+    return CLEAN_TEMPLATE.format(source=source)
+
+
 # The clean table with the sale id: typed price and date, coded categories,
 # filled text.
-CLEAN_TRANSACTIONS_WITH_ID_SQL = r"""
+CLEAN_TEMPLATE = r"""
 SELECT
   transaction_id,
   CASE WHEN regexp_full_match(trim(price), '[+-]?[0-9]+') THEN TRY_CAST(trim(price) AS BIGINT) END AS price,
-  CASE WHEN regexp_full_match(transfer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?')
+  CASE WHEN regexp_full_match(transfer_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?')
        THEN TRY_CAST(substr(transfer_date, 1, 10) AS DATE) END AS transfer_date,
   COALESCE(postcode, 'UNKNOWN') AS postcode,
   CAST(CASE property_type WHEN 'D' THEN 1 WHEN 'Detached' THEN 1 WHEN 'S' THEN 2 WHEN 'Semi-Detached' THEN 2
@@ -26,8 +33,9 @@ SELECT
   COALESCE(district, 'UNKNOWN') AS district,
   COALESCE(county, 'UNKNOWN') AS county,
   CAST(CASE WHEN sale_category = 'A' THEN 1 ELSE 0 END AS INTEGER) AS sale_category
-FROM transfers_raw
+FROM {source}
 """
+CLEAN_TRANSACTIONS_WITH_ID_SQL = clean_sql("transfers_raw")
 
 # The clean table as the cleaning job writes it: the id dropped.
 CLEAN_TRANSACTIONS_SQL = f"""

@@ -87,8 +87,11 @@ def encode_messages(raw: DataFrame) -> DataFrame:
 
 
 def preview_messages(messages: DataFrame) -> DataFrame:
-    """partition, offset and the value as text, nothing parsed or dropped."""
-    return messages.select("partition", "offset", message_text(F.col("value")).alias("text"))
+    """partition, offset and the value as text, nothing parsed or dropped.
+
+    A value that is not valid UTF-8 shows as NULL text.
+    """
+    return messages.select("partition", "offset", F.try_validate_utf8(message_text(F.col("value"))).alias("text"))
 
 
 def publish_messages(messages: DataFrame, format: str = "kafka", path: str | None = None, **options) -> None:
