@@ -68,8 +68,9 @@ def run_write_clean_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = run_dir(spark, "clean_by_year")
     clean = reports.with_year(clean_sales(spark, folder))
-    # Cluster rows by year first so each task writes few year folders.
-    write_table(clean.repartition("year"), path, mode="overwrite", partition_by=["year"])
+    # Cluster rows by year so each task writes few year folders; AQE splits a
+    # year too large for one task and merges small ones.
+    write_table(clean.hint("rebalance", "year"), path, mode="overwrite", partition_by=["year"])
     back = spark.read.parquet(path)
     return back.select(*clean.columns).withColumn("year", F.col("year").cast("int"))
 
@@ -160,4 +161,4 @@ def run_search_field_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_preview_transactions(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` raw rows, whole; ``df.show`` does the display."""
-    return read_raw_table(spark, folder).limit(n)
+    return read_raw_table(spark, folder, spread=False).limit(n)

@@ -96,17 +96,19 @@ def run_price_model_reference_run(spark: SparkSession, folder: str) -> DataFrame
 
 def run_price_band_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Classify sales at or above 330,000; store the whole model, measure AUC on the test side."""
-    rows = keyed_split(flight_models.price_band_rows(clean_sales(spark, folder, keep_id=True)))
-    train = rows.where(F.col("split") == "train").persist()
+    columns = flight_models.BAND_CATEGORICAL + flight_models.BAND_NUMERIC + ["band", "split"]
+    rows = keyed_split(flight_models.price_band_rows(clean_sales(spark, folder, keep_id=True))).select(*columns)
+    rows = rows.persist()
+    train = rows.where(F.col("split") == "train")
     model = flight_models.price_band_pipeline().fit(train)
     path = f"{run_dir(spark, 'price_band_classifier')}/model"
     price_models.save_model(model, path)
-    train.unpersist()
     test = rows.where(F.col("split") == "test")
     scored = flight_models.probabilities(flight_models.load_classifier(path), test, ["band"]).persist()
     auc = exact_auc(scored, "probability", "band")
     n = scored.count()
     scored.unpersist()
+    rows.unpersist()
     return spark.createDataFrame([(n, auc)], "rows bigint, auc double")
 
 

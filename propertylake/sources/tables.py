@@ -35,13 +35,40 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema (no inference)."""
+# Lookup tables of fixed size, never spread.
+SMALL_TABLES = {"county_coords"}
+
+
+def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file written as one row group is read by one task, and without
+    a shuffle every later step stays on that task. Such a scan is spread
+    round-robin over the default parallelism; Catalyst still pushes filters
+    and column pruning below the exchange. A scan over many files or row
+    groups, as any large table has, is returned unchanged, so no shuffle is
+    added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``folder`` with its declared schema (no inference).
+
+    With ``spread`` a table scanned as fewer splits than cores is spread
+    over all of them (see :func:`spread_splits`).
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread and name not in SMALL_TABLES:
+        df = spread_splits(df)
+    return df
 
 
-def read_raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "transfers_raw")
+def read_raw_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "transfers_raw", spread=spread)
