@@ -29,16 +29,21 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _with_records(messages: DataFrame) -> DataFrame:
-    """Messages plus ``records``, the decoded array, and ``rejected``."""
-    text = message_text(F.col("value"))
+def decoded_records(value: Column) -> Column:
+    """The message's sale objects as an array of structs, or NULL when undecodable.
+
+    NULL for a NULL value, bytes that are not UTF-8 or text that is not a JSON
+    object or array of objects; an array element that is not an object comes
+    back as a NULL element. A lone object gives a one-element array.
+    """
+    text = message_text(value)
     valid_text = text.isNotNull() & F.is_valid_utf8(text)
-    # An array schema also accepts a lone object, as a one-element array.
-    records = F.when(valid_text, F.from_json(text, RECORDS_SCHEMA, {"mode": "PERMISSIVE"}))
-    return messages.withColumn("records", records).withColumn(
-        "rejected",
-        F.col("records").isNull() | F.exists(F.col("records"), lambda r: r.isNull()),
-    )
+    return F.when(valid_text, F.from_json(text, RECORDS_SCHEMA, {"mode": "PERMISSIVE"}))
+
+
+def is_rejected(records: Column) -> Column:
+    """True when the decoded array is NULL or holds a NULL (non-object) element."""
+    return F.coalesce(F.exists(records, lambda r: r.isNull()), F.lit(True))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -46,12 +51,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Keys match the external names exactly; unknown keys are ignored, a
     missing key or JSON null gives NULL and a JSON number keeps its text.
-    ``element`` is the 0-based array position (0 for a bare object).
+    ``element`` is the 0-based array position (0 for a bare object). Each
+    value is parsed once; a rejected message explodes to no rows.
     """
-    decoded = (
-        _with_records(messages)
-        .where(~F.col("rejected"))
-        .select("partition", "offset", F.posexplode("records").alias("element", "record"))
+    parsed = messages.select("partition", "offset", decoded_records(F.col("value")).alias("records"))
+    records = F.col("records")
+    decoded = parsed.select(
+        "partition", "offset", F.posexplode(F.when(~is_rejected(records), records)).alias("element", "record")
     )
     return decoded.select(
         "partition",
@@ -67,7 +73,7 @@ def reject_messages(messages: DataFrame) -> DataFrame:
     A NULL value, bytes that are not UTF-8 JSON, JSON that is neither an
     object nor an array, or an array holding anything but objects.
     """
-    return _with_records(messages).where(F.col("rejected")).select("partition", "offset", "value")
+    return messages.where(is_rejected(decoded_records(F.col("value")))).select("partition", "offset", "value")
 
 
 def encode_messages(raw: DataFrame) -> DataFrame:
