@@ -148,3 +148,45 @@ def county_report_display(report: DataFrame) -> DataFrame:
 def county_yearly_totals(clean: DataFrame) -> DataFrame:
     """Priced counts, totals and averages per (county, transfer year)."""
     return with_average(with_year(clean).groupBy("county", "year").agg(*_priced_measures()))
+
+
+def filter_labels(report: DataFrame, labels: list[str]) -> DataFrame:
+    """Rows of a category report whose label is one of ``labels`` (e.g. the age rows)."""
+    return report.where(F.col("type").isin(labels))
+
+
+def total_by(df: DataFrame, key: str) -> DataFrame:
+    """Sum of priced sales per value of ``key``."""
+    return df.groupBy(key).agg(F.sum("price").alias("total_value"))
+
+
+def count_by(df: DataFrame, key: str) -> DataFrame:
+    """All sales per value of ``key``, priced or not."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("transactions"))
+
+
+def join_measures(totals: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Totals and counts of one label column side by side; the NULL label drops out."""
+    return totals.join(counts, on=key, how="inner")
+
+
+def stack_reports(*reports_: DataFrame) -> DataFrame:
+    """Positional UNION ALL of reports with the same column layout."""
+    out = reports_[0]
+    for other in reports_[1:]:
+        out = out.union(other)
+    return out
+
+
+def category_report_by_parts(clean: DataFrame) -> DataFrame:
+    """The category report assembled from per-dimension totals, counts, joins and a union.
+
+    Gives the same rows as :func:`category_report` with four aggregations and
+    two joins instead of one aggregation; kept as the readable definition.
+    """
+    parts = []
+    for dimension, label in (("tenure", tenure_label(F.col("tenure"))), ("age", age_label(F.col("new_build")))):
+        labelled = clean.select(label.alias("type"), "price")
+        measures = join_measures(total_by(labelled, "type"), count_by(labelled, "type"), "type")
+        parts.append(measures.select(F.lit(dimension).alias("dimension"), "type", "transactions", "total_value"))
+    return with_average(stack_reports(*parts))

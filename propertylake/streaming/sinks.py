@@ -76,6 +76,15 @@ def start_console(df: DataFrame, trigger: dict | None = None, truncate: bool = F
     return _with_trigger(writer, trigger).start()
 
 
+def start_publish(messages: DataFrame, checkpoint: str, format: str = "kafka", path: str | None = None, trigger: dict | None = None, **options) -> StreamingQuery:
+    """Publish a stream of key/value messages: to Kafka (``topic`` and
+    ``kafka.bootstrap.servers`` options), or as text values to ``path`` offline."""
+    if format == "text":
+        return start_append(messages.selectExpr("CAST(value AS STRING) AS value"), path, checkpoint, format="text", trigger=trigger)
+    writer = messages.writeStream.format(format).option("checkpointLocation", checkpoint).options(**options)
+    return _with_trigger(writer, trigger).start()
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for bounded queries (``availableNow``) to finish; re-raise a failure."""
     for query in queries:
