@@ -7,7 +7,7 @@ stored model from disk and use only that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propertylake.models import flights as flight_models
@@ -134,63 +134,42 @@ def run_flight_feature_scales(spark: SparkSession, folder: str) -> DataFrame:
 
     A one-hot slot holding c of n rows has sample variance c(n - c) / (n(n - 1)),
     so slot scales follow from the code counts without building the vectors.
+    One aggregate row (n, the numeric deviations, missing-code counts) and one
+    count of codes per column reach the driver; the per-code rows stay a
+    distributed table.
     """
-    rows = training_flights(spark, folder).persist()
-    n_rows = F.col("n").cast("double")
+    rows = training_flights(spark, folder)
     stats = rows.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in FLIGHT_NUMERIC_FEATURES],
         *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"{c}_missing") for c in FLIGHT_CATEGORICAL_FEATURES],
-    )
-    numeric = stats.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"), F.col(c).alias("std"))
-                    for i, c in enumerate(FLIGHT_NUMERIC_FEATURES)
-                ]
-            )
-        )
-    )
+    ).first()
+    n = float(stats["n"])
     codes = flight_code_index(rows)
-    missing = stats.select(
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column"), F.col(f"{c}_missing").alias("rows"))
-                    for c in FLIGHT_CATEGORICAL_FEATURES
-                ]
-            )
-        ),
-    )
-    order = F.create_map(*[x for i, c in enumerate(FLIGHT_CATEGORICAL_FEATURES) for x in (F.lit(c), F.lit(i))])
-    widths = codes.groupBy("column").agg(F.count(F.lit(1)).alias("k"))
-    offsets = widths.withColumn("column_order", order[F.col("column")]).withColumn(
-        "offset",
-        F.lit(len(FLIGHT_NUMERIC_FEATURES))
-        + F.coalesce(
-            F.sum(F.col("k") + 1).over(Window.orderBy("column_order").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    per_column_rows = missing.select("column", "n")
-    slots = codes.select("column", "value", "rows", "index").unionByName(
-        missing.join(widths, "column").select(
-            "column", F.lit(None).cast("string").alias("value"), "rows", F.col("k").cast("int").alias("index")
-        )
+    k = {r["column"]: r["k"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+    offsets, position = {}, len(FLIGHT_NUMERIC_FEATURES)
+    for column in FLIGHT_CATEGORICAL_FEATURES:
+        offsets[column] = position
+        position += k.get(column, 0) + 1
+
+    def slot_std(count):
+        return F.sqrt(F.try_divide(count * (F.lit(n) - count), F.lit(n * (n - 1.0))))
+
+    numeric = [(i, c, stats[c]) for i, c in enumerate(FLIGHT_NUMERIC_FEATURES)]
+    missing_slots = [
+        (offsets[c] + k.get(c, 0), f"{c}=?", float(stats[f"{c}_missing"])) for c in FLIGHT_CATEGORICAL_FEATURES
+    ]
+    numeric_std = spark.createDataFrame(numeric, "position int, feature string, std double")
+    missing_std = spark.createDataFrame(missing_slots, "position int, feature string, rows double").select(
+        "position", "feature", slot_std(F.col("rows")).alias("std")
     )
-    one_hot = (
-        slots.join(offsets.select("column", "offset"), "column")
-        .join(per_column_rows, "column")
-        .select(
-            (F.col("offset") + F.col("index")).cast("int").alias("position"),
-            F.concat(F.col("column"), F.lit("="), F.coalesce(F.col("value"), F.lit("?"))).alias("feature"),
-            F.sqrt(F.try_divide(F.col("rows") * (n_rows - F.col("rows")), n_rows * (n_rows - F.lit(1.0)))).alias("std"),
-        )
+    offset_of = F.create_map(*[x for c in FLIGHT_CATEGORICAL_FEATURES for x in (F.lit(c), F.lit(offsets[c]))])
+    one_hot = codes.select(
+        (offset_of[F.col("column")] + F.col("index")).cast("int").alias("position"),
+        F.concat(F.col("column"), F.lit("="), F.col("value")).alias("feature"),
+        slot_std(F.col("rows").cast("double")).alias("std"),
     )
-    result = numeric.select(F.col("position").cast("int"), "feature", "std").unionByName(one_hot)
-    return result
+    return numeric_std.unionByName(missing_std).unionByName(one_hot)
 
 
 def train_and_store_flight_classifier(spark: SparkSession, folder: str):
