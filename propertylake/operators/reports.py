@@ -145,6 +145,12 @@ def county_report_display(report: DataFrame) -> DataFrame:
     return report.select("county", "position", format_money(F.col("avg_value")).alias("avg_text"))
 
 
+def monthly_totals(clean: DataFrame) -> DataFrame:
+    """Priced counts, totals and averages per transfer year and month (NULL date: one group)."""
+    dated = with_year(clean).withColumn("month", F.month("transfer_date").cast("int"))
+    return with_average(dated.groupBy("year", "month").agg(*_priced_measures()))
+
+
 def county_yearly_totals(clean: DataFrame) -> DataFrame:
     """Priced counts, totals and averages per (county, transfer year)."""
     return with_average(with_year(clean).groupBy("county", "year").agg(*_priced_measures()))

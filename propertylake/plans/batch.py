@@ -123,6 +123,10 @@ def run_county_report_display(spark: SparkSession, folder: str) -> DataFrame:
     return reports.county_report_display(reports.county_report(clean_sales(spark, folder)))
 
 
+def run_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_totals(clean_sales(spark, folder))
+
+
 def run_county_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.county_yearly_totals(clean_sales(spark, folder))
 

@@ -167,6 +167,14 @@ SELECT county, year, COUNT(price) AS transactions, CAST(SUM(price) AS BIGINT) AS
 FROM dated GROUP BY county, year
 """
 
+# Priced counts, totals and averages per transfer year and month.
+MONTHLY_TOTALS_SQL = f"""
+{_WITH_CLEAN}
+SELECT year, CAST(month(transfer_date) AS INTEGER) AS month, COUNT(price) AS transactions,
+       CAST(SUM(price) AS BIGINT) AS total_value, CAST(SUM(price) AS DOUBLE) / NULLIF(COUNT(price), 0) AS avg_value
+FROM dated GROUP BY 1, 2
+"""
+
 # Clean counties with no coordinates row of the same text.
 COUNTIES_WITHOUT_COORDS_SQL = f"""
 {_WITH_CLEAN}

@@ -76,6 +76,35 @@ def reject_messages(messages: DataFrame) -> DataFrame:
     return messages.where(is_rejected(decoded_records(F.col("value")))).select("partition", "offset", "value")
 
 
+def rejection_reason(value: Column) -> Column:
+    """Why a rejected message could not be decoded (NULL for a decodable one).
+
+    One of ``null value``, ``not UTF-8``, ``not JSON``, ``not an object or
+    array`` and ``non-object array element``.
+    """
+    text = message_text(value)
+    parsed = F.try_parse_json(text)
+    kind = F.schema_of_variant(parsed)
+    return (
+        F.when(~is_rejected(decoded_records(value)), F.lit(None).cast("string"))
+        .when(value.isNull(), F.lit("null value"))
+        .when(~F.is_valid_utf8(text), F.lit("not UTF-8"))
+        .when(parsed.isNull(), F.lit("not JSON"))
+        .when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.lit("not an object or array"))
+        .otherwise(F.lit("non-object array element"))
+    )
+
+
+def rejected_message_reasons(messages: DataFrame) -> DataFrame:
+    """Rejected messages counted per reason, for watching feed health."""
+    return (
+        messages.select(rejection_reason(F.col("value")).alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def encode_messages(raw: DataFrame) -> DataFrame:
     """Keyless messages, each a one-element JSON array of the record's external fields.
 

@@ -122,3 +122,33 @@ def test_index_definition_declares_types():
     properties = search.index_definition()["mappings"]["properties"]
     assert properties["Date_of_Transfer"] == {"type": "date", "format": "MM/dd/yyyy"}
     assert properties["PAON"]["type"] == "integer" and properties["postcode"]["type"] == "keyword"
+
+
+def _python_reason(value):
+    if value is None:
+        return "null value"
+    try:
+        text = value.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not UTF-8"
+    try:
+        parsed = json.loads(text)
+    except ValueError:
+        return "not JSON"
+    if isinstance(parsed, dict):
+        return None
+    if not isinstance(parsed, list):
+        return "not an object or array"
+    return None if all(isinstance(e, dict) for e in parsed) else "non-object array element"
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rejected_message_reasons_match_python(spark, scale):
+    folder = f"{data_root()}/{scale}"
+    counts = {}
+    for row in read_table(spark, folder, "sale_messages").select("value").collect():
+        reason = _python_reason(None if row["value"] is None else bytes(row["value"]))
+        if reason:
+            counts[reason] = counts.get(reason, 0) + 1
+    got = {r["reason"]: r["messages"] for r in exchange.run_rejected_message_reasons(spark, folder).collect()}
+    assert got == counts
