@@ -30,6 +30,28 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/propertylake/{job}/{uuid.uuid4().hex}"
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """A stable folder for a named table that reruns replace."""
-    return f"{shared_dir(spark)}/propertylake/tables/{name}"
+# Settings these jobs are designed for: adaptive execution coalesces small
+# shuffle partitions, splits skewed ones (a county or carrier may hold a
+# large share of rows) and may turn a shuffle join into a broadcast once it
+# sees real sizes.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def with_recommended_conf(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply :data:`RECOMMENDED_CONF` to a session builder.
+
+    ``shuffle_partitions`` should be sized so one partition holds about
+    128-256 MB of shuffle data at the largest input (thousands at tens of
+    terabytes); AQE coalesces it down for small inputs.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
