@@ -38,3 +38,23 @@ CASES = [
 def test_job_matches_sql(spark, scale, name, job, sql, tables):
     folder = f"{data_root()}/{scale}"
     assert_same_rows(rows_of(job(spark, folder)), duck_rows(sql, folder, tables))
+
+
+def test_year_partitioned_write_replaces_and_prunes(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from propertylake.operators.reports import with_year
+
+    folder = f"{data_root()}/sf0.001"
+    clean = with_year(batch.clean_sales(spark, folder))
+    path = os.path.join(scratch, "clean_by_year")
+    batch.write_table(clean, path, partition_by=["year"])
+    batch.write_table(clean, path, partition_by=["year"])
+    table = spark.read.parquet(path)
+    assert table.count() == clean.count()
+    one_year = table.where(F.col("year") == 2020)
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert one_year.count() == clean.where(F.col("year") == 2020).count() > 0
