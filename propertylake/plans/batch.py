@@ -41,8 +41,8 @@ def clean_sales(spark: SparkSession, folder: str, keep_id: bool = False) -> Data
     return clean_transactions(read_raw_table(spark, folder), keep_id=keep_id)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table; reruns replace it by default."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write a Parquet table; ``mode="overwrite"`` replaces an earlier one, the default refuses."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

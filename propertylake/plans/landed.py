@@ -29,9 +29,9 @@ def read_inferred_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return read_csv(spark, path, infer=True, text_columns=["postcode", "PAON", "SAON"], **options)
 
 
-def clean_landed_files(spark: SparkSession, path: str, out_path: str, **options) -> DataFrame:
-    """Clean the landed files into the clean table at ``out_path``, replacing it."""
-    write_table(clean_transactions(read_landed_csv(spark, path, **options)), out_path, mode="overwrite")
+def clean_landed_files(spark: SparkSession, path: str, out_path: str, mode: str = "errorifexists", **options) -> DataFrame:
+    """Clean the landed files into the clean table at ``out_path``; ``mode="overwrite"`` replaces it."""
+    write_table(clean_transactions(read_landed_csv(spark, path, **options)), out_path, mode=mode)
     return spark.read.parquet(out_path)
 
 

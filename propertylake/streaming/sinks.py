@@ -2,14 +2,15 @@
 
 Appends use Spark's file sink, whose metadata log commits each micro-batch
 once, so a restart from the checkpoint neither loses nor repeats a batch.
-Running aggregates keep their state in the checkpoint and rewrite a small
-result table from each micro-batch, an idempotent write that a replayed
-batch simply repeats.
+Running aggregates keep their state in the checkpoint and write each
+micro-batch's full result to its own ``batch_id=N`` folder; a replayed batch
+rewrites only its own folder, and readers take the latest batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from propertylake.schema import MESSAGE_SCHEMA
@@ -59,17 +60,29 @@ def start_result_table(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``path`` equal to the running aggregate's full result after every micro-batch."""
+    """Write the running aggregate's full result after every micro-batch to ``path/batch_id=N``.
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    Each folder is written only by its own micro-batch, so replaying a batch
+    after a failure replaces just that batch's output. Read the current
+    result with :func:`read_result_table`.
+    """
 
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:
         writer = writer.queryName(name)
     return _with_trigger(writer, trigger).start()
 
 
+def read_result_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest micro-batch's result written by :func:`start_result_table`."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("batch_id")).first()[0]
+    return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+
+
 def start_console(df: DataFrame, trigger: dict | None = None, truncate: bool = False) -> StreamingQuery:
     """Print each micro-batch as it arrives, for watching a feed."""
     writer = df.writeStream.format("console").outputMode("append").option("truncate", str(truncate).lower())

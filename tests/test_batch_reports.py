@@ -51,7 +51,9 @@ def test_year_partitioned_write_replaces_and_prunes(spark, scratch):
     clean = with_year(batch.clean_sales(spark, folder))
     path = os.path.join(scratch, "clean_by_year")
     batch.write_table(clean, path, partition_by=["year"])
-    batch.write_table(clean, path, partition_by=["year"])
+    with pytest.raises(Exception):
+        batch.write_table(clean, path, partition_by=["year"])
+    batch.write_table(clean, path, mode="overwrite", partition_by=["year"])
     table = spark.read.parquet(path)
     assert table.count() == clean.count()
     one_year = table.where(F.col("year") == 2020)
