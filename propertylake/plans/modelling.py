@@ -50,27 +50,30 @@ def keyed_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
 
-def train_and_store_price_model(spark: SparkSession, folder: str) -> tuple[str, int]:
-    """Fit the price pipeline on the keyed train side and store it; returns (path, train rows)."""
+def train_and_store_price_model(spark: SparkSession, folder: str):
+    """Fit the price pipeline on the keyed train side and store it; returns (path, model, train rows).
+
+    Only the five categories and the label are cached for the fit.
+    """
     train, _ = keyed_sides(spark, folder)
-    train = train.persist()
+    train = train.select(*PRICE_MODEL_CATEGORIES, "label").persist()
     rows = train.count()
     model = price_models.fit_price_model(train)
     path = f"{run_dir(spark, 'price_model')}/model"
     price_models.save_model(model, path)
     train.unpersist()
-    return path, rows
+    return path, model, rows
 
 
 def run_train_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the price model; one row per term with its coefficient."""
-    path, rows = train_and_store_price_model(spark, folder)
-    return price_models.coefficients(spark, price_models.load_price_model(path), rows)
+    _, model, rows = train_and_store_price_model(spark, folder)
+    return price_models.coefficients(spark, model, rows)
 
 
 def run_evaluate_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """R squared and RMSE of the stored model, reloaded from disk, on the keyed test side."""
-    path, _ = train_and_store_price_model(spark, folder)
+    path, _, _ = train_and_store_price_model(spark, folder)
     model = price_models.load_price_model(path)
     _, test = keyed_sides(spark, folder)
     return regression_metrics(model.transform(test))
@@ -78,7 +81,7 @@ def run_evaluate_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_score_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean row with its id scored by the reloaded price model, priced or not."""
-    path, _ = train_and_store_price_model(spark, folder)
+    path, _, _ = train_and_store_price_model(spark, folder)
     model = price_models.load_price_model(path)
     return price_models.score(model, clean_sales(spark, folder, keep_id=True))
 
