@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each batch job returns.
+"""SQL statements (DuckDB dialect) stating what each batch job returns.
 
 Written independently of the DataFrame code, over the input tables
 registered as views under their own names. Tests run each statement in

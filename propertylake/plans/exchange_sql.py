@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the format-exchange jobs."""
+"""SQL statements (DuckDB dialect) of the format-exchange jobs."""
 
 from propertylake.plans.batch_sql import CLEAN_TRANSACTIONS_WITH_ID_SQL
 

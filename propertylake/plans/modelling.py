@@ -86,7 +86,7 @@ def run_score_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return price_models.score(model, clean_sales(spark, folder, keep_id=True))
 
 
-def run_price_model_reference_run(spark: SparkSession, folder: str) -> DataFrame:
+def run_price_model_random_split(spark: SparkSession, folder: str) -> DataFrame:
     """The project's own run: index all priced rows, split randomly, fit, store the regressor, measure."""
     rows = priced_sales(spark, folder)
     indexer = price_models.category_indexer().fit(rows)

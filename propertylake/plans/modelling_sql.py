@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model jobs whose output is exact."""
+"""SQL statements (DuckDB dialect) of the model jobs whose output is exact."""
 
 from propertylake.plans.batch_sql import CLEAN_TRANSACTIONS_WITH_ID_SQL
 

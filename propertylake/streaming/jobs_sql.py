@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final results.
+"""SQL statements (DuckDB dialect) of the streaming jobs' final results.
 
 A stream's final output over the whole stored topic equals a batch query
 over the decoded records, so each statement decodes ``sale_messages``,

@@ -1,4 +1,4 @@
-"""Batch jobs over the raw sale table agree with their reference SQL."""
+"""Batch jobs over the raw sale table agree with their SQL statements."""
 
 from __future__ import annotations
 
