@@ -151,6 +151,28 @@ def monthly_totals(clean: DataFrame) -> DataFrame:
     return with_average(dated.groupBy("year", "month").agg(*_priced_measures()))
 
 
+def county_price_trend(clean: DataFrame) -> DataFrame:
+    """Per county and transfer year, the average price beside the county's previous year.
+
+    previous_year is the county's nearest earlier year that occurs, with its
+    average; change is the difference, NULL when either average is missing.
+    The window runs over each county's year rows (a few dozen), not over sales;
+    the NULL year is left out because it has no place in time.
+    """
+    yearly = (
+        with_year(clean)
+        .where(F.col("year").isNotNull())
+        .groupBy("county", "year")
+        .agg(F.avg("price").alias("avg_value"))
+    )
+    earlier = Window.partitionBy("county").orderBy("year")
+    return (
+        yearly.withColumn("previous_year", F.lag("year").over(earlier))
+        .withColumn("previous_avg_value", F.lag("avg_value").over(earlier))
+        .withColumn("change", F.col("avg_value") - F.col("previous_avg_value"))
+    )
+
+
 def county_yearly_totals(clean: DataFrame) -> DataFrame:
     """Priced counts, totals and averages per (county, transfer year)."""
     return with_average(with_year(clean).groupBy("county", "year").agg(*_priced_measures()))

@@ -127,6 +127,10 @@ def run_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_totals(clean_sales(spark, folder))
 
 
+def run_county_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.county_price_trend(clean_sales(spark, folder))
+
+
 def run_county_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.county_yearly_totals(clean_sales(spark, folder))
 

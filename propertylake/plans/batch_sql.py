@@ -175,6 +175,18 @@ SELECT year, CAST(month(transfer_date) AS INTEGER) AS month, COUNT(price) AS tra
 FROM dated GROUP BY 1, 2
 """
 
+# County yearly averages beside the county's previous occurring year.
+COUNTY_PRICE_TREND_SQL = f"""
+{_WITH_CLEAN}, yearly AS (
+  SELECT county, year, AVG(price) AS avg_value FROM dated WHERE year IS NOT NULL GROUP BY county, year
+)
+SELECT county, year, avg_value,
+       LAG(year) OVER (PARTITION BY county ORDER BY year) AS previous_year,
+       LAG(avg_value) OVER (PARTITION BY county ORDER BY year) AS previous_avg_value,
+       avg_value - LAG(avg_value) OVER (PARTITION BY county ORDER BY year) AS change
+FROM yearly
+"""
+
 # Clean counties with no coordinates row of the same text.
 COUNTIES_WITHOUT_COORDS_SQL = f"""
 {_WITH_CLEAN}

@@ -20,6 +20,7 @@ CASES = [
     ("county_map_points", batch.run_county_map_points, batch_sql.COUNTY_MAP_POINTS_SQL, ["transfers_raw", "county_coords"]),
     ("national_average", batch.run_national_average, batch_sql.NATIONAL_AVERAGE_SQL, ["transfers_raw"]),
     ("county_report_display", batch.run_county_report_display, batch_sql.COUNTY_REPORT_DISPLAY_SQL, ["transfers_raw"]),
+    ("county_price_trend", batch.run_county_price_trend, batch_sql.COUNTY_PRICE_TREND_SQL, ["transfers_raw"]),
     ("monthly_totals", batch.run_monthly_totals, batch_sql.MONTHLY_TOTALS_SQL, ["transfers_raw"]),
     ("county_yearly_totals", batch.run_county_yearly_totals, batch_sql.COUNTY_YEARLY_TOTALS_SQL, ["transfers_raw"]),
     ("property_type_report", batch.run_property_type_report, batch_sql.PROPERTY_TYPE_REPORT_SQL, ["transfers_raw"]),

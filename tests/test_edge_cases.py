@@ -107,3 +107,15 @@ def test_generated_table_is_seeded_and_partition_independent(spark):
     clean = clean_transactions(a)
     stats = clean.agg(F.min("price"), F.max("price"), F.count("transfer_date"), F.avg((F.col("saon") != "0").cast("double"))).first()
     assert 50_000 <= stats[0] and stats[1] <= 2_000_000 and stats[2] == 500 and 0.2 < stats[3] < 0.4
+
+
+def test_plain_dataframe_calls(clean, spark):
+    # Dropping, positional naming, renaming (a missing name is a no-op) and
+    # positional union are used as plain DataFrame calls.
+    narrowed = clean.drop("transaction_id", "locality")
+    assert "transaction_id" not in narrowed.columns and len(narrowed.columns) == 11
+    positional = spark.createDataFrame([("a", "b")], "x string, y string").toDF("first", "second")
+    assert positional.columns == ["first", "second"]
+    assert positional.withColumnsRenamed({"missing": "other"}).columns == ["first", "second"]
+    stacked = positional.union(spark.createDataFrame([("c", "d")], "p string, q string"))
+    assert stacked.columns == ["first", "second"] and stacked.count() == 2
