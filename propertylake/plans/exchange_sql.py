@@ -86,3 +86,17 @@ SELECT transaction_id,
        locality, district, county, sale_category
 FROM clean
 """
+
+# Per topic partition: messages earlier than a message at a lower offset, and the largest gap.
+LATE_MESSAGE_REPORT_SQL = """
+WITH ordered AS (
+  SELECT topic, "partition", "timestamp",
+         MAX("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
+  FROM sale_messages
+)
+SELECT topic, "partition", COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE "timestamp" < earlier_max) AS late_messages,
+       MAX(CASE WHEN "timestamp" < earlier_max THEN (epoch_us(earlier_max) - epoch_us("timestamp")) / 1000000.0 END) AS max_lag_seconds
+FROM ordered GROUP BY topic, "partition"
+"""

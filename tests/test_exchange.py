@@ -17,6 +17,7 @@ CASES = [
     ("read_flight_csv", exchange.run_read_flight_csv, exchange_sql.READ_FLIGHT_CSV_SQL, ["flights"]),
     ("decode_sale_messages", exchange.run_decode_sale_messages, exchange_sql.DECODE_SALE_MESSAGES_SQL, ["sale_messages"]),
     ("reject_sale_messages", exchange.run_reject_sale_messages, exchange_sql.REJECT_SALE_MESSAGES_SQL, ["sale_messages"]),
+    ("late_message_report", exchange.run_late_message_report, exchange_sql.LATE_MESSAGE_REPORT_SQL, ["sale_messages"]),
     ("export_search_documents", exchange.run_export_search_documents, exchange_sql.EXPORT_SEARCH_DOCUMENTS_SQL, ["transfers_raw"]),
 ]
 
@@ -152,3 +153,12 @@ def test_rejected_message_reasons_match_python(spark, scale):
             counts[reason] = counts.get(reason, 0) + 1
     got = {r["reason"]: r["messages"] for r in exchange.run_rejected_message_reasons(spark, folder).collect()}
     assert got == counts
+
+
+def test_late_messages_agree_across_chunk_widths(spark):
+    from propertylake.operators.lateness import late_message_report
+
+    messages = read_table(spark, f"{data_root()}/odd", "sale_messages")
+    whole = rows_of(late_message_report(messages, chunk_offsets=10**9))
+    assert rows_of(late_message_report(messages, chunk_offsets=7)) == whole
+    assert rows_of(late_message_report(messages, chunk_offsets=1)) == whole
