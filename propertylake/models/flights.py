@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propertylake.models.storage import load_pipeline
 from propertylake.schema import FLIGHT_CATEGORICAL_FEATURES, FLIGHT_NUMERIC_FEATURES
 
 
@@ -63,7 +64,7 @@ def fit_flight_classifier(training_rows: DataFrame) -> PipelineModel:
 
 
 def load_classifier(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    return load_pipeline(path)
 
 
 def feature_width(model: PipelineModel) -> int:

@@ -23,6 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propertylake.models.storage import load_pipeline
 from propertylake.schema import PRICE_MODEL_CATEGORIES
 
 INDEX_COLUMNS = [f"{c}_index" for c in PRICE_MODEL_CATEGORIES]
@@ -60,16 +61,8 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
     return price_pipeline().fit(train)
 
 
-def save_model(model, path: str, overwrite: bool = False) -> None:
-    """Store a fitted model; an existing path is refused unless ``overwrite``."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-
-
 def load_price_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    return load_pipeline(path)
 
 
 def coefficients(spark: SparkSession, model: PipelineModel, rows: int) -> DataFrame:

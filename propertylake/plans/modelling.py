@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from propertylake.models import flights as flight_models
 from propertylake.models import price as price_models
 from propertylake.models.evaluation import exact_auc, label_counts, regression_metrics
+from propertylake.models.storage import save_model
 from propertylake.operators.indexing import frequency_index, with_width
 from propertylake.operators.splits import keyed_split, labelled_random_split, random_split
 from propertylake.plans.batch import clean_sales
@@ -60,7 +61,7 @@ def train_and_store_price_model(spark: SparkSession, folder: str):
     rows = train.count()
     model = price_models.fit_price_model(train)
     path = f"{run_dir(spark, 'price_model')}/model"
-    price_models.save_model(model, path)
+    save_model(model, path)
     train.unpersist()
     return path, model, rows
 
@@ -93,7 +94,7 @@ def run_price_model_random_split(spark: SparkSession, folder: str) -> DataFrame:
     assembled = price_models.assembler().transform(indexer.transform(rows)).select("features", "label")
     train, test = random_split(assembled, (0.8, 0.2), 42)
     regression = price_models.regressor().fit(train)
-    price_models.save_model(regression, f"{run_dir(spark, 'price_regressor')}/model")
+    save_model(regression, f"{run_dir(spark, 'price_regressor')}/model")
     return regression_metrics(regression.transform(test))
 
 
@@ -105,7 +106,7 @@ def run_price_band_classifier(spark: SparkSession, folder: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     model = flight_models.price_band_pipeline().fit(train)
     path = f"{run_dir(spark, 'price_band_classifier')}/model"
-    price_models.save_model(model, path)
+    save_model(model, path)
     test = rows.where(F.col("split") == "test")
     scored = flight_models.probabilities(flight_models.load_classifier(path), test, ["band"]).persist()
     auc = exact_auc(scored, "probability", "band")
@@ -176,10 +177,14 @@ def run_flight_feature_scales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_store_flight_classifier(spark: SparkSession, folder: str):
+    """Fit the flight classifier on the usable rows and store it; returns (path, model, cached rows).
+
+    The caller unpersists the rows when done with them.
+    """
     rows = training_flights(spark, folder).persist()
     model = flight_models.fit_flight_classifier(rows)
     path = f"{run_dir(spark, 'flight_classifier')}/model"
-    price_models.save_model(model, path)
+    save_model(model, path)
     return path, model, rows
 
 
