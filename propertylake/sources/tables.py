@@ -49,10 +49,13 @@ def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame
     groups, as any large table has, is returned unchanged, so no shuffle is
     added at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
