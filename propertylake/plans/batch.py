@@ -57,6 +57,7 @@ def run_clean_transactions(spark: SparkSession, folder: str, keep_id: bool = Fal
 
 
 def run_clean_transactions_with_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table with the raw sale id kept as the first column."""
     return run_clean_transactions(spark, folder, keep_id=True)
 
 
@@ -81,6 +82,7 @@ def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def run_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced sales and their total per transfer year, every year that occurs."""
     return reports.yearly_totals(clean_sales(spark, folder))
 
 
@@ -92,6 +94,7 @@ def run_yearly_report(spark: SparkSession, folder: str, n: int = 10, latest: boo
 
 
 def run_yearly_report_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly report for the newest ten years, in ascending order."""
     return run_yearly_report(spark, folder, latest=True)
 
 
@@ -103,67 +106,83 @@ def run_category_report(spark: SparkSession, folder: str, mode: str = "errorifex
 
 
 def run_category_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenure or age label's share of its dimension's sales."""
     return reports.category_shares(reports.category_report(clean_sales(spark, folder)))
 
 
 def run_county_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Average price per county, ranked dearest first."""
     return reports.county_report(clean_sales(spark, folder))
 
 
 def run_county_map_points(spark: SparkSession, folder: str) -> DataFrame:
+    """County averages with the coordinates of the same county text."""
     averages = reports.county_averages(clean_sales(spark, folder))
     return reports.county_map_points(averages, read_table(spark, folder, "county_coords"))
 
 
 def run_national_average(spark: SparkSession, folder: str) -> DataFrame:
+    """The unweighted mean of county averages."""
     return reports.national_average(reports.county_averages(clean_sales(spark, folder)))
 
 
 def run_county_report_display(spark: SparkSession, folder: str) -> DataFrame:
+    """The county ranking with averages written as whole pounds."""
     return reports.county_report_display(reports.county_report(clean_sales(spark, folder)))
 
 
 def run_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced counts, totals and averages per transfer year and month."""
     return reports.monthly_totals(clean_sales(spark, folder))
 
 
 def run_county_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each county's yearly average beside its previous year's."""
     return reports.county_price_trend(clean_sales(spark, folder))
 
 
 def run_county_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced counts, totals and averages per county and transfer year."""
     return reports.county_yearly_totals(clean_sales(spark, folder))
 
 
 def run_property_type_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Average price per property type over all its sales."""
     return reports.property_type_report(clean_sales(spark, folder))
 
 
 def run_yearly_category_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenure and age report within each transfer year."""
     return reports.yearly_category_report(clean_sales(spark, folder))
 
 
 def run_unmapped_code_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw code values the code tables do not accept, per field."""
     return quality.unmapped_code_values(read_raw_table(spark, folder))
 
 
 def run_invalid_transfer_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Present transfer-date texts that do not parse, with row counts."""
     return quality.invalid_transfer_dates(read_raw_table(spark, folder))
 
 
 def run_unparsed_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Present price texts that are not whole numbers, with row counts."""
     return quality.unparsed_prices(read_raw_table(spark, folder))
 
 
 def run_repeated_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids in two or more raw rows, with distinct and changed-status counts."""
     return quality.repeated_transaction_ids(read_raw_table(spark, folder))
 
 
 def run_counties_without_coords(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean counties without a coordinates row."""
     return quality.counties_without_coords(clean_sales(spark, folder), read_table(spark, folder, "county_coords"))
 
 
 def run_search_field_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose building number or unit cannot be a 32-bit integer."""
     return quality.search_field_losses(clean_sales(spark, folder))
 
 

@@ -23,6 +23,7 @@ from propertylake.sources.tables import read_table
 
 
 def priced_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with their id and a price, with price as the label."""
     return price_models.priced(clean_sales(spark, folder, keep_id=True))
 
 
@@ -39,14 +40,17 @@ def run_price_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_keyed_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash bucket and side of every priced sale."""
     return keyed_split(priced_sales(spark, folder)).select("transaction_id", "bucket", "split")
 
 
 def run_random_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded random side of every priced sale."""
     return labelled_random_split(priced_sales(spark, folder).select("transaction_id")).select("transaction_id", "split")
 
 
 def keyed_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The train and test sides of the keyed split of the priced sales."""
     split = keyed_split(priced_sales(spark, folder))
     return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
 
@@ -117,14 +121,17 @@ def run_price_band_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights usable for training the delay classifier."""
     return flight_models.flight_training_rows(read_table(spark, folder, "flights"))
 
 
 def run_flight_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights with every numeric feature and the label present."""
     return training_flights(spark, folder)
 
 
 def flight_code_index(rows: DataFrame) -> DataFrame:
+    """Frequency index of the flight codes with one-hot widths."""
     return with_width(frequency_index(rows, FLIGHT_CATEGORICAL_FEATURES))
 
 
