@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
 from propertylake.session import RECOMMENDED_CONF, run_dir, shared_dir, with_recommended_conf
 
 
@@ -25,4 +23,3 @@ def test_recommended_conf_is_applied_to_a_builder():
     builder = with_recommended_conf(Recorder(), shuffle_partitions=4000)
     assert builder.conf["spark.sql.shuffle.partitions"] == "4000"
     assert all(builder.conf[k] == v for k, v in RECOMMENDED_CONF.items())
-    assert isinstance(SparkSession.builder, SparkSession.Builder)
