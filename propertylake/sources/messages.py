@@ -46,15 +46,13 @@ def is_rejected(records: Column) -> Column:
     return F.coalesce(F.exists(records, lambda r: r.isNull()), F.lit(True))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """One row per sale record: partition, offset, element and the sixteen fields.
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """partition, offset, value and ``records``, each value parsed once."""
+    return messages.select("partition", "offset", "value", decoded_records(F.col("value")).alias("records"))
 
-    Keys match the external names exactly; unknown keys are ignored, a
-    missing key or JSON null gives NULL and a JSON number keeps its text.
-    ``element`` is the 0-based array position (0 for a bare object). Each
-    value is parsed once; a rejected message explodes to no rows.
-    """
-    parsed = messages.select("partition", "offset", decoded_records(F.col("value")).alias("records"))
+
+def explode_records(parsed: DataFrame) -> DataFrame:
+    """One row per sale record of parsed messages; rejected messages give none."""
     records = F.col("records")
     decoded = parsed.select(
         "partition", "offset", F.posexplode(F.when(~is_rejected(records), records)).alias("element", "record")
@@ -67,6 +65,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """One row per sale record: partition, offset, element and the sixteen fields.
+
+    Keys match the external names exactly; unknown keys are ignored, a
+    missing key or JSON null gives NULL and a JSON number keeps its text.
+    ``element`` is the 0-based array position (0 for a bare object). Each
+    value is parsed once; a rejected message explodes to no rows.
+    """
+    return explode_records(parse_messages(messages).drop("value"))
+
+
 def reject_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, with their original bytes.
 
