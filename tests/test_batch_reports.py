@@ -61,3 +61,13 @@ def test_year_partitioned_write_replaces_and_prunes(spark, scratch):
     plan = one_year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
     assert one_year.count() == clean.where(F.col("year") == 2020).count() > 0
+
+
+@pytest.mark.parametrize("latest", [False, True])
+def test_written_yearly_report_is_in_year_order(spark, latest):
+    years = [r["year"] for r in batch.run_yearly_report(spark, f"{data_root()}/sf0.001", latest=latest).collect()]
+    assert len(years) == 10
+    if latest:
+        assert None not in years and years == sorted(years)
+    else:
+        assert years[0] is None and years[1:] == sorted(years[1:])
