@@ -48,3 +48,18 @@ def test_messages_are_parsed_once(spark):
 def test_cleaning_runs_without_python(spark):
     plan = plan_of(batch.run_clean_transactions(spark, f"{data_root()}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_late_message_windows_are_bounded_by_chunks(spark):
+    plan = plan_of(exchange.run_late_message_report(spark, f"{data_root()}/sf0.001"))
+    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\]", plan)
+    row_windows = [w for w in windows if "chunk" in w or "partition" in w]
+    assert row_windows, plan
+    # The window over message rows is partitioned by chunk as well as topic partition.
+    assert any("chunk" in w for w in row_windows)
+
+
+def test_repeated_ids_pre_aggregate_before_each_exchange(spark):
+    plan = plan_of(batch.run_repeated_transaction_ids(spark, f"{data_root()}/sf0.001"))
+    assert hash_exchanges(plan) == 2
+    assert plan.count("partial_") >= 2
