@@ -162,3 +162,59 @@ def test_late_messages_agree_across_chunk_widths(spark):
     whole = rows_of(late_message_report(messages, chunk_offsets=10**9))
     assert rows_of(late_message_report(messages, chunk_offsets=7)) == whole
     assert rows_of(late_message_report(messages, chunk_offsets=1)) == whole
+
+
+class FakeResponse:
+    def __init__(self, body: bytes):
+        self.body = body
+
+    def read(self):
+        return self.body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_client_retries_busy_server_then_raises_on_item_errors(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    calls = []
+    # Made-up server replies for the test: busy twice, then a bulk result with one failed item.
+    replies = [
+        urllib.error.HTTPError("http://search", 429, "busy", {}, None),
+        urllib.error.HTTPError("http://search", 503, "unavailable", {}, None),
+        FakeResponse(json.dumps({"errors": True, "items": [{"index": {"error": {"type": "mapper_parsing_exception"}}}]}).encode()),
+    ]
+
+    def fake_urlopen(request, timeout):
+        calls.append(request.full_url)
+        reply = replies.pop(0)
+        if isinstance(reply, Exception):
+            raise reply
+        return reply
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    client = search.HttpSearchClient("http://search", retries=3, backoff=0.0)
+    with pytest.raises(RuntimeError, match="bulk load failed"):
+        client.bulk('{"index": {"_index": "real_estate_data", "_id": "x"}}\n{"price": 1}\n')
+    assert len(calls) == 3
+
+
+def test_http_client_does_not_retry_client_errors(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    calls = []
+
+    def fake_urlopen(request, timeout):
+        calls.append(1)
+        raise urllib.error.HTTPError("http://search", 400, "bad request", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    with pytest.raises(urllib.error.HTTPError):
+        search.HttpSearchClient("http://search", backoff=0.0).bulk("{}\n{}\n")
+    assert calls == [1]
