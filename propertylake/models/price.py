@@ -10,8 +10,8 @@ the driver solves a 6 x 6 system.
 The indexer keeps one slot for NULL and unseen values (index k), so the
 stored pipeline scores any clean row. Its labels are held by the model; a
 column whose distinct values could outgrow driver memory should be indexed
-with :func:`propertylake.operators.indexing.frequency_index` and a join
-instead. Postcodes are five-digit codes, so at most 100,000 labels.
+with :func:`propertylake.operators.indexing.frequency_index` and joined
+with :func:`propertylake.operators.indexing.apply_index` instead. Postcodes are five-digit codes, so at most 100,000 labels.
 """
 
 from __future__ import annotations

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from propertylake.operators.joins import join_lookup
+
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows per (column, non-NULL value as text), with map-side partial counts."""
@@ -39,3 +41,23 @@ def with_width(index: DataFrame) -> DataFrame:
     """Adds ``width`` = k + 1, the one-hot width with a slot for missing or unseen codes."""
     per_column = Window.partitionBy("column")
     return index.withColumn("width", (F.count(F.lit(1)).over(per_column) + 1).cast("int"))
+
+
+def apply_index(df: DataFrame, index: DataFrame, columns: list[str], suffix: str = "_index") -> DataFrame:
+    """Add ``<column><suffix>`` with each value's frequency index, NULL and unseen values taking k.
+
+    The index rows of a column are joined on the value's text, broadcast when
+    their number allows and shuffled otherwise, so the labels never have to
+    fit on the driver; in the shuffled case AQE's skew-join handling splits a
+    value that holds a large share of rows. Indices are doubles, as MLlib's
+    indexer gives them.
+    """
+    out = df
+    for column in columns:
+        rows = index.where(F.col("column") == F.lit(column))
+        k = rows.count()
+        value_key, index_col = f"_{column}_value", f"{column}{suffix}"
+        table = rows.select(F.col("value").alias(value_key), F.col("index").cast("double").alias(index_col))
+        out = join_lookup(out, table, on=out[column].cast("string") == table[value_key], how="left")
+        out = out.drop(value_key).withColumn(index_col, F.coalesce(F.col(index_col), F.lit(float(k))))
+    return out
