@@ -39,23 +39,31 @@ def table_path(folder: str, name: str) -> str:
 SMALL_TABLES = {"county_coords"}
 
 
+# A scan with fewer splits than this (at most a few GB at the default split
+# size) is spread; a larger scan is already parallel enough.
+SPREAD_BELOW_SPLITS = 16
+# Most partitions a small scan is spread over.
+SPREAD_PARTITIONS = 64
+
+
 def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that yields only a few splits over the cluster's cores.
 
     A Parquet file written as one row group is read by one task, and without
-    a shuffle every later step stays on that task. Such a scan is spread
-    round-robin over the default parallelism; Catalyst still pushes filters
-    and column pruning below the exchange. A scan over many files or row
-    groups, as any large table has, is returned unchanged, so no shuffle is
-    added at scale.
+    a shuffle every later step stays on that task. A scan with fewer than
+    ``SPREAD_BELOW_SPLITS`` splits (and fewer than the target) is spread
+    round-robin over ``min_partitions`` (default: the cores, at most
+    ``SPREAD_PARTITIONS``); Catalyst still pushes filters and column pruning
+    below the exchange. Any larger scan is returned unchanged, so big tables
+    never pay an extra shuffle, however many cores the cluster has.
     """
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
         splits = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target) if splits < target else df
+    return df.repartition(target) if splits < min(target, SPREAD_BELOW_SPLITS) else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:

@@ -63,3 +63,13 @@ def test_repeated_ids_pre_aggregate_before_each_exchange(spark):
     plan = plan_of(batch.run_repeated_transaction_ids(spark, f"{data_root()}/sf0.001"))
     assert hash_exchanges(plan) == 2
     assert plan.count("partial_") >= 2
+
+
+def test_only_small_scans_are_spread(spark):
+    from propertylake.sources.tables import spread_splits
+
+    one_split = spark.range(1000).coalesce(1)
+    assert spread_splits(one_split, min_partitions=8).rdd.getNumPartitions() == 8
+    # Forty splits are parallel enough, even when the cluster has far more cores.
+    many = spark.range(100000).repartition(40)
+    assert spread_splits(many, min_partitions=400) is many
