@@ -119,3 +119,15 @@ def test_plain_dataframe_calls(clean, spark):
     assert positional.withColumnsRenamed({"missing": "other"}).columns == ["first", "second"]
     stacked = positional.union(spark.createDataFrame([("c", "d")], "p string, q string"))
     assert stacked.columns == ["first", "second"] and stacked.count() == 2
+
+
+def test_clean_output_has_the_declared_schema(spark, scratch):
+    from propertylake.schema import CLEAN_SCHEMA, DROPPED_COLUMNS, ENGINE_NAMES, EXTERNAL_NAMES
+
+    path = os.path.join(scratch, "raw.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(EDGE_CSV)
+    clean = clean_transactions(read_raw(spark, path))
+    assert [(f.name, f.dataType) for f in clean.schema.fields] == [(f.name, f.dataType) for f in CLEAN_SCHEMA.fields]
+    assert not set(DROPPED_COLUMNS) & set(clean.columns)
+    assert {ENGINE_NAMES[external]: external for external in ENGINE_NAMES} == EXTERNAL_NAMES
