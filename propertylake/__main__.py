@@ -82,7 +82,7 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="propertylake", description="Run one property-sale job.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="job name: " + ", ".join(sorted(JOBS)))
     parser.add_argument("input", help="folder holding the input Parquet tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing")
