@@ -10,7 +10,7 @@ label's priced total by all of its sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propertylake.functions.codes import age_label, property_type_label, tenure_label
@@ -110,9 +110,18 @@ def property_type_report(clean: DataFrame) -> DataFrame:
     return with_average(rows.groupBy("type").agg(*_label_measures()))
 
 
+def mean_price() -> Column:
+    """Mean of non-NULL prices as the exact integer total divided once by the count.
+
+    ``avg`` would accumulate a double, which stops being exact (and starts
+    depending on partitioning) once a group's total passes 2^53.
+    """
+    return ratio(F.sum("price"), F.count("price"))
+
+
 def county_averages(clean: DataFrame) -> DataFrame:
     """Mean of priced sales per county text, exact (case and spaces matter)."""
-    return clean.groupBy("county").agg(F.avg("price").alias("avg_value"))
+    return clean.groupBy("county").agg(mean_price().alias("avg_value"))
 
 
 def rank_counties(averages: DataFrame) -> DataFrame:
@@ -136,8 +145,13 @@ def county_map_points(averages: DataFrame, coords: DataFrame) -> DataFrame:
 
 
 def national_average(averages: DataFrame) -> DataFrame:
-    """Unweighted mean of county averages: each county weighs the same."""
-    return averages.agg(F.avg("avg_value").alias("avg_value"))
+    """Unweighted mean of county averages: each county weighs the same.
+
+    The averages are summed as decimals, so the result does not depend on
+    the order in which partitions are combined.
+    """
+    exact = F.avg(F.col("avg_value").cast("decimal(38,18)"))
+    return averages.agg(exact.cast("double").alias("avg_value"))
 
 
 def county_report_display(report: DataFrame) -> DataFrame:
@@ -163,7 +177,7 @@ def county_price_trend(clean: DataFrame) -> DataFrame:
         with_year(clean)
         .where(F.col("year").isNotNull())
         .groupBy("county", "year")
-        .agg(F.avg("price").alias("avg_value"))
+        .agg(mean_price().alias("avg_value"))
     )
     earlier = Window.partitionBy("county").orderBy("year")
     return (
