@@ -218,3 +218,15 @@ def test_http_client_does_not_retry_client_errors(monkeypatch):
     with pytest.raises(urllib.error.HTTPError):
         search.HttpSearchClient("http://search", backoff=0.0).bulk("{}\n{}\n")
     assert calls == [1]
+
+
+def test_dry_run_client_rejects_documents_that_break_the_mapping():
+    client = search.DryRunSearchClient()
+    action = '{"index": {"_index": "real_estate_data", "_id": "x"}}'
+    assert client.bulk(f'{action}\n{{"price": 1, "County": "Alpha"}}\n') == 1
+    with pytest.raises(RuntimeError, match="not an integer"):
+        client.bulk(f'{action}\n{{"price": "1"}}\n')
+    with pytest.raises(RuntimeError, match="not in the index mapping"):
+        client.bulk(f'{action}\n{{"Street": "High St"}}\n')
+    with pytest.raises(RuntimeError, match="pair each action"):
+        client.bulk(f"{action}\n")
