@@ -230,3 +230,15 @@ def test_dry_run_client_rejects_documents_that_break_the_mapping():
         client.bulk(f'{action}\n{{"Street": "High St"}}\n')
     with pytest.raises(RuntimeError, match="pair each action"):
         client.bulk(f"{action}\n")
+
+
+def test_published_values_are_one_record_arrays_with_integer_prices(spark):
+    folder = f"{data_root()}/odd"
+    values = [bytes(r["value"]).decode("utf-8") for r in exchange.run_publish_sale_messages(spark, folder).collect()]
+    assert len(values) == read_table(spark, folder, "transfers_raw").count()
+    for text in values:
+        records = json.loads(text)
+        assert isinstance(records, list) and len(records) == 1 and isinstance(records[0], dict)
+        price = records[0].get("price")
+        assert price is None or (isinstance(price, int) and not isinstance(price, bool))
+        assert all(isinstance(v, str) for k, v in records[0].items() if k != "price")
