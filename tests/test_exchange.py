@@ -242,3 +242,12 @@ def test_published_values_are_one_record_arrays_with_integer_prices(spark):
         price = records[0].get("price")
         assert price is None or (isinstance(price, int) and not isinstance(price, bool))
         assert all(isinstance(v, str) for k, v in records[0].items() if k != "price")
+
+
+def test_rejection_reason_of_each_edge_message(spark):
+    rows = [("t", 0, i, None, 0, None, v) for i, (v, _, _) in enumerate(EDGE_MESSAGES)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary")
+    got = {r["offset"]: r["reason"] for r in df.select("offset", messages.rejection_reason(F.col("value")).alias("reason")).collect()}
+    for i, (value, _, rejected) in enumerate(EDGE_MESSAGES):
+        expected = _python_reason(value) if rejected else None
+        assert got[i] == expected, (value, got[i])
