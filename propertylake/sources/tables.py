@@ -35,51 +35,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Lookup tables of fixed size, never spread.
-SMALL_TABLES = {"county_coords"}
+# Session setting: partitions that each table is dealt over after reading it.
+# Off unless set. It helps where a table is a single row group, which one
+# task reads and, without a shuffle, works on alone.
+SCAN_PARTITIONS = "spark.propertylake.scanPartitions"
 
 
-# A scan with fewer splits than this (at most a few GB at the default split
-# size) is spread; a larger scan is already parallel enough.
-SPREAD_BELOW_SPLITS = 16
-# Most partitions a small scan is spread over.
-SPREAD_PARTITIONS = 64
-
-
-def spread_splits(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields only a few splits over the cluster's cores.
-
-    A Parquet file written as one row group is read by one task, and without
-    a shuffle every later step stays on that task. A scan with fewer than
-    ``SPREAD_BELOW_SPLITS`` splits (and fewer than the target) is spread
-    round-robin over ``min_partitions`` (default: the cores, at most
-    ``SPREAD_PARTITIONS``); Catalyst still pushes filters and column pruning
-    below the exchange. Any larger scan is returned unchanged, so big tables
-    never pay an extra shuffle, however many cores the cluster has.
-    """
-    try:
-        target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target) if splits < min(target, SPREAD_BELOW_SPLITS) else df
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema (no inference).
-
-    With ``spread`` a table scanned as fewer splits than cores is spread
-    over all of them (see :func:`spread_splits`).
-    """
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``folder``, with its declared schema where there is one (no inference)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(folder, name))
-    if spread and name not in SMALL_TABLES:
-        df = spread_splits(df)
-    return df
+    partitions = spark.conf.get(SCAN_PARTITIONS, "")
+    return df.repartition(int(partitions)) if partitions else df
 
 
-def read_raw_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
-    return read_table(spark, folder, "transfers_raw", spread=spread)
+def read_raw_table(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "transfers_raw")

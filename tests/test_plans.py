@@ -65,11 +65,13 @@ def test_repeated_ids_pre_aggregate_before_each_exchange(spark):
     assert plan.count("partial_") >= 2
 
 
-def test_only_small_scans_are_spread(spark):
-    from propertylake.sources.tables import spread_splits
-
-    one_split = spark.range(1000).coalesce(1)
-    assert spread_splits(one_split, min_partitions=8).rdd.getNumPartitions() == 8
-    # Forty splits are parallel enough, even when the cluster has far more cores.
-    many = spark.range(100000).repartition(40)
-    assert spread_splits(many, min_partitions=400) is many
+def test_scans_are_dealt_out_only_when_asked(spark):
+    from propertylake.sources.tables import SCAN_PARTITIONS, read_table
+
+    folder = f"{data_root()}/sf0.001"
+    assert "Exchange" not in plan_of(read_table(spark, folder, "flights"))
+    spark.conf.set(SCAN_PARTITIONS, "5")
+    try:
+        assert read_table(spark, folder, "flights").rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(SCAN_PARTITIONS)
