@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propertylake.llm import decontamination, licenses, mixing, quality_classifier, quality_rules, sharding, simhash, url_filter
+from propertylake.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    suffix_tree,
+    url_filter,
+    word_scores,
+)
 from propertylake.llm.url_filter import ALLOW, BLOCK, UrlRule
 from propertylake.session import shared_dir
 from propertylake.sources.tables import read_table
@@ -109,3 +121,27 @@ def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     found = measured.select("doc_id", "found.*")
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.withColumn("base_failed", base_failed).withColumn("kept", F.col("kept") & ~F.col("base_failed"))
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the strict finds, and the places of all finds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    looks = personal_data.learn_looks(docs)
+    found = docs.select("doc_id", personal_data.personal_spans(F.col("text"), looks).alias("found")).select("doc_id", "found.*")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
+
+    every = F.concat("strict", "added")
+    # By kind in their usual order, then by start.
+    ordered = F.flatten(F.array(*(F.sort_array(F.filter(every, lambda s: s.kind == kind)) for kind in personal_data.KINDS)))
+    counts = [F.size(F.filter("strict", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(F.col("strict")), 256).alias("base_sha256"), places(ordered).alias("spans"))
+
+
+def run_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model learned from nine tenths of the documents finds each of them, beside word frequencies."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out("doc_id", 10).alias("held_out"))
+    tree = suffix_tree.fit_suffix_tree(docs.where("not held_out"))
+    scored = word_scores.score_texts(docs.withColumn("learn", ~F.col("held_out")), tree)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
