@@ -35,6 +35,7 @@ JOBS = {
     "county_map_points": batch.run_county_map_points,
     "national_average": batch.run_national_average,
     "county_yearly_totals": batch.run_county_yearly_totals,
+    "latest_sale_versions": batch.run_latest_sale_versions,
     "monthly_totals": batch.run_monthly_totals,
     "county_price_trend": batch.run_county_price_trend,
     "unmapped_code_values": batch.run_unmapped_code_values,
@@ -86,10 +87,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("input", help="folder holding the input Parquet tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing")
+    parser.add_argument("--server", help="address of the search server, for load_search_index")
     args = parser.parse_args(argv)
 
     spark = with_recommended_conf(SparkSession.builder.appName(f"propertylake-{args.job}")).getOrCreate()
-    result = JOBS[args.job](spark, args.input)
+    options = {"server": args.server} if args.server else {}
+    result = JOBS[args.job](spark, args.input, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -1,37 +1 @@
-"""Column-level building blocks: code tables, parsing and formatting."""
-
-from propertylake.functions.codes import (
-    ACCEPTED_VALUES,
-    AGE_LABELS,
-    PROPERTY_TYPE_CODES,
-    PROPERTY_TYPE_LABELS,
-    TENURE_CODES,
-    TENURE_LABELS,
-    age_label,
-    encode_new_build,
-    encode_property_type,
-    encode_sale_category,
-    encode_tenure,
-    lookup,
-    property_type_label,
-    tenure_label,
-)
-from propertylake.functions.values import (
-    format_date,
-    format_money,
-    is_integer_text,
-    parse_date,
-    parse_integer,
-    parse_price,
-    ratio,
-    to_int32,
-    transfer_year,
-)
-
-__all__ = [
-    "ACCEPTED_VALUES", "AGE_LABELS", "PROPERTY_TYPE_CODES", "PROPERTY_TYPE_LABELS",
-    "TENURE_CODES", "TENURE_LABELS", "age_label", "encode_new_build", "encode_property_type",
-    "encode_sale_category", "encode_tenure", "lookup", "property_type_label", "tenure_label",
-    "format_date", "format_money", "is_integer_text", "parse_date", "parse_integer",
-    "parse_price", "ratio", "to_int32", "transfer_year",
-]
+"""Column expressions for codes, prices, dates and display text."""

@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers: an optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An ISO date, alone or followed by a space or T and a time.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$"
+TIME_PATTERN = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
+DATE_PATTERN = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{TIME_PATTERN})?\z"
 
 
 def strip_spaces(col: Column) -> Column:
@@ -49,6 +50,11 @@ def transfer_year(date_col: Column) -> Column:
     return F.year(date_col).cast("int")
 
 
+def total_price(price: Column) -> Column:
+    """Sum of whole prices; NULL where it exceeds a 64-bit integer, instead of an error."""
+    return F.sum(price.cast("decimal(20,0)")).try_cast("bigint")
+
+
 def ratio(total: Column, n: Column) -> Column:
     """Unrounded floating-point division; NULL when ``n`` is 0 or NULL."""
     return F.try_divide(total.cast("double"), n.cast("double"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propertylake.operators.joins import join_lookup
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -58,6 +57,6 @@ def apply_index(df: DataFrame, index: DataFrame, columns: list[str], suffix: str
         k = rows.count()
         value_key, index_col = f"_{column}_value", f"{column}{suffix}"
         table = rows.select(F.col("value").alias(value_key), F.col("index").cast("double").alias(index_col))
-        out = join_lookup(out, table, on=out[column].cast("string") == table[value_key], how="left")
+        out = out.join(table, on=out[column].cast("string") == table[value_key], how="left")
         out = out.drop(value_key).withColumn(index_col, F.coalesce(F.col(index_col), F.lit(float(k))))
     return out

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propertylake.operators.joins import join_lookup
 
 # Offsets per chunk: the most rows one window task holds.
 CHUNK_OFFSETS = 1_000_000
@@ -29,7 +28,7 @@ def with_running_max(messages: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) ->
     carried = chunk_max.select(*keys, "chunk", F.max("chunk_max").over(before_chunk).alias("carried_max"))
     in_chunk = Window.partitionBy(*keys, "chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        join_lookup(rows, carried, on=[*keys, "chunk"], how="left")
+        rows.join(carried, on=[*keys, "chunk"], how="left")
         .withColumn("earlier_max", F.greatest(F.col("carried_max"), F.max("timestamp").over(in_chunk)))
         .drop("carried_max", "chunk")
     )

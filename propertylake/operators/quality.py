@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from propertylake.functions.codes import ACCEPTED_VALUES
 from propertylake.functions.values import INTEGER_PATTERN, parse_date, strip_spaces, to_int32
-from propertylake.operators.joins import join_lookup
 from propertylake.schema import RAW_COLUMNS
 
 
@@ -76,7 +75,7 @@ def repeated_transaction_ids(raw: DataFrame) -> DataFrame:
 def counties_without_coords(clean: DataFrame, coords: DataFrame) -> DataFrame:
     """Clean counties with no coordinates row of exactly the same text, with row counts."""
     counts = clean.groupBy("county").agg(F.count(F.lit(1)).alias("rows"))
-    return join_lookup(counts, coords.select("county"), on="county", how="left_anti")
+    return counts.join(coords.select("county"), on="county", how="left_anti")
 
 
 def search_field_losses(clean: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from propertylake.functions.codes import age_label, property_type_label, tenure_label
-from propertylake.functions.values import format_money, ratio, transfer_year
-from propertylake.operators.joins import join_lookup
+from propertylake.functions.values import format_money, ratio, total_price, transfer_year
 
 
 def with_year(clean: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def with_year(clean: DataFrame) -> DataFrame:
 def _priced_measures() -> list:
     return [
         F.count("price").alias("transactions"),
-        F.sum("price").alias("total_value"),
+        total_price(F.col("price")).alias("total_value"),
     ]
 
 
@@ -55,7 +54,7 @@ def yearly_report(clean: DataFrame, n: int = 10, latest: bool = False) -> DataFr
 def _label_measures() -> list:
     return [
         F.count(F.lit(1)).alias("transactions"),
-        F.sum("price").alias("total_value"),
+        total_price(F.col("price")).alias("total_value"),
     ]
 
 
@@ -116,7 +115,7 @@ def mean_price() -> Column:
     ``avg`` would accumulate a double, which stops being exact (and starts
     depending on partitioning) once a group's total passes 2^53.
     """
-    return ratio(F.sum("price"), F.count("price"))
+    return ratio(F.sum(F.col("price").cast("decimal(20,0)")), F.count("price"))
 
 
 def county_averages(clean: DataFrame) -> DataFrame:
@@ -140,7 +139,7 @@ def county_report(clean: DataFrame) -> DataFrame:
 
 def county_map_points(averages: DataFrame, coords: DataFrame) -> DataFrame:
     """County averages with coordinates from the exactly matching coordinates row."""
-    points = join_lookup(averages, coords.select("county", "latitude", "longitude"), on="county", how="left")
+    points = averages.join(coords.select("county", "latitude", "longitude"), on="county", how="left")
     return points
 
 
@@ -195,40 +194,3 @@ def county_yearly_totals(clean: DataFrame) -> DataFrame:
 def filter_labels(report: DataFrame, labels: list[str]) -> DataFrame:
     """Rows of a category report whose label is one of ``labels`` (e.g. the age rows)."""
     return report.where(F.col("type").isin(labels))
-
-
-def total_by(df: DataFrame, key: str) -> DataFrame:
-    """Sum of priced sales per value of ``key``."""
-    return df.groupBy(key).agg(F.sum("price").alias("total_value"))
-
-
-def count_by(df: DataFrame, key: str) -> DataFrame:
-    """All sales per value of ``key``, priced or not."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("transactions"))
-
-
-def join_measures(totals: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """Totals and counts of one label column side by side; the NULL label drops out."""
-    return totals.join(counts, on=key, how="inner")
-
-
-def stack_reports(*reports_: DataFrame) -> DataFrame:
-    """Positional UNION ALL of reports with the same column layout."""
-    out = reports_[0]
-    for other in reports_[1:]:
-        out = out.union(other)
-    return out
-
-
-def category_report_by_parts(clean: DataFrame) -> DataFrame:
-    """The category report assembled from per-dimension totals, counts, joins and a union.
-
-    Gives the same rows as :func:`category_report` with four aggregations and
-    two joins instead of one aggregation; kept as the readable definition.
-    """
-    parts = []
-    for dimension, label in (("tenure", tenure_label(F.col("tenure"))), ("age", age_label(F.col("new_build")))):
-        labelled = clean.select(label.alias("type"), "price")
-        measures = join_measures(total_by(labelled, "type"), count_by(labelled, "type"), "type")
-        parts.append(measures.select(F.lit(dimension).alias("dimension"), "type", "transactions", "total_value"))
-    return with_average(stack_reports(*parts))

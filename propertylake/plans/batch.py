@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from propertylake.operators import quality, reports
+from propertylake.operators import quality, reports, updates
 from propertylake.operators.clean import clean_transactions
 from propertylake.session import run_dir
 from propertylake.sources.csv_files import read_report, write_csv
@@ -189,3 +189,8 @@ def run_search_field_losses(spark: SparkSession, folder: str) -> DataFrame:
 def run_preview_transactions(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` raw rows, whole; ``df.show`` does the display."""
     return read_raw_table(spark, folder).limit(n)
+
+
+def run_latest_sale_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole row per sale id of the monthly files, so that repriced sales count once."""
+    return updates.latest_versions(read_table(spark, folder, "sale_updates"))

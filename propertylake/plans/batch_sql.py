@@ -18,7 +18,7 @@ CLEAN_TEMPLATE = r"""
 SELECT
   transaction_id,
   CASE WHEN regexp_full_match(trim(price), '[+-]?[0-9]+') THEN TRY_CAST(trim(price) AS BIGINT) END AS price,
-  CASE WHEN regexp_full_match(transfer_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?')
+  CASE WHEN regexp_full_match(transfer_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?)?')
        THEN TRY_CAST(substr(transfer_date, 1, 10) AS DATE) END AS transfer_date,
   COALESCE(postcode, 'UNKNOWN') AS postcode,
   CAST(CASE property_type WHEN 'D' THEN 1 WHEN 'Detached' THEN 1 WHEN 'S' THEN 2 WHEN 'Semi-Detached' THEN 2
@@ -228,7 +228,7 @@ GROUP BY field, raw_value
 INVALID_TRANSFER_DATES_SQL = r"""
 SELECT transfer_date AS raw_value, COUNT(*) AS rows FROM transfers_raw
 WHERE transfer_date IS NOT NULL AND (
-  NOT regexp_full_match(transfer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?')
+  NOT regexp_full_match(transfer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?')
   OR TRY_CAST(substr(transfer_date, 1, 10) AS DATE) IS NULL)
 GROUP BY transfer_date
 """
@@ -252,3 +252,8 @@ WITH per_id AS (
 SELECT p.transaction_id, p.rows, d.distinct_rows, p.changed_rows
 FROM per_id p JOIN distinct_rows d USING (transaction_id)
 """
+
+LATEST_SALE_VERSIONS_SQL = """
+SELECT * FROM sale_updates
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY record_status = 'C' DESC, file_month DESC, row_no DESC) = 1
+"""

@@ -6,10 +6,6 @@ batch read of the topic and a streaming one. A message is exactly one of:
 decoded into one or more records, an empty array (no records, not an
 error), or rejected. Rejected messages keep their original bytes so a
 consumer never stops on bad input.
-
-Known limit: Spark's JSON reader accepts a valid value followed by trailing
-text (``[{...}] junk``) and decodes the value; such a message is not
-rejected.
 """
 
 from __future__ import annotations
@@ -29,6 +25,12 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is one JSON value with no more text after it: put into an array it is the only element."""
+    length = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(length == 1, F.lit(False))
+
+
 def decoded_records(value: Column) -> Column:
     """The message's sale objects as an array of structs, or NULL when undecodable.
 
@@ -37,8 +39,8 @@ def decoded_records(value: Column) -> Column:
     back as a NULL element. A lone object gives a one-element array.
     """
     text = message_text(value)
-    valid_text = text.isNotNull() & F.is_valid_utf8(text)
-    return F.when(valid_text, F.from_json(text, RECORDS_SCHEMA, {"mode": "PERMISSIVE"}))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    return F.when(F.is_valid_utf8(text) & is_one_value(text), F.from_json(text, RECORDS_SCHEMA, options))
 
 
 def is_rejected(records: Column) -> Column:
@@ -98,7 +100,7 @@ def rejection_reason(value: Column) -> Column:
         F.when(~is_rejected(decoded_records(value)), F.lit(None).cast("string"))
         .when(value.isNull(), F.lit("null value"))
         .when(~F.is_valid_utf8(text), F.lit("not UTF-8"))
-        .when(parsed.isNull(), F.lit("not JSON"))
+        .when(parsed.isNull() | ~is_one_value(text), F.lit("not JSON"))
         .when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")), F.lit("not an object or array"))
         .otherwise(F.lit("non-object array element"))
     )

@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from propertylake.schema import MESSAGE_SCHEMA
+from propertylake.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema=MESSAGE_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay a stored Parquet table ``folder/name.parquet`` (a file or a folder of files) as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    path = table_path(folder, name)
+    if _is_folder(spark, path):
+        return stream_folder(spark, path, schema, max_files_per_trigger)
+    # A file stream reads folders only, so a lone file is picked out of its folder.
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store Spark reads it from."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
 
 
 def stream_folder(spark: SparkSession, path: str, schema=MESSAGE_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:

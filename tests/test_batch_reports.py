@@ -22,6 +22,7 @@ CASES = [
     ("county_report_display", batch.run_county_report_display, batch_sql.COUNTY_REPORT_DISPLAY_SQL, ["transfers_raw"]),
     ("county_price_trend", batch.run_county_price_trend, batch_sql.COUNTY_PRICE_TREND_SQL, ["transfers_raw"]),
     ("monthly_totals", batch.run_monthly_totals, batch_sql.MONTHLY_TOTALS_SQL, ["transfers_raw"]),
+    ("latest_sale_versions", batch.run_latest_sale_versions, batch_sql.LATEST_SALE_VERSIONS_SQL, ["sale_updates"]),
     ("county_yearly_totals", batch.run_county_yearly_totals, batch_sql.COUNTY_YEARLY_TOTALS_SQL, ["transfers_raw"]),
     ("property_type_report", batch.run_property_type_report, batch_sql.PROPERTY_TYPE_REPORT_SQL, ["transfers_raw"]),
     ("yearly_category_report", batch.run_yearly_category_report, batch_sql.YEARLY_CATEGORY_REPORT_SQL, ["transfers_raw"]),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from propertylake.operators import quality, reports
 from propertylake.operators.clean import clean_transactions
+from propertylake.schema import RAW_SCHEMA
 from propertylake.sources.csv_files import read_raw, write_csv
 from propertylake.sources.generate import generate_transactions
 
@@ -55,8 +56,6 @@ def test_yearly_report(clean):
 def test_category_report_and_shares(clean):
     got = {(r["type"]): (r["transactions"], r["total_value"], r["avg_value"]) for r in reports.category_report(clean).collect()}
     assert got == {"Freehold": (2, 100, 50.0), "Leasehold": (2, 1100, 550.0), "New": (2, 100, 50.0), "Old": (4, 1600, 400.0)}
-    by_parts = {r["type"]: (r["transactions"], r["total_value"]) for r in reports.category_report_by_parts(clean).collect()}
-    assert by_parts == {k: v[:2] for k, v in got.items()}
     shares = {r["type"]: r["share"] for r in reports.category_shares(reports.category_report(clean)).collect()}
     for label, value in {"Freehold": 1 / 2, "Leasehold": 1 / 2, "New": 1 / 3, "Old": 2 / 3}.items():
         assert math.isclose(shares[label], value)
@@ -131,3 +130,12 @@ def test_clean_output_has_the_declared_schema(spark, scratch):
     assert [(f.name, f.dataType) for f in clean.schema.fields] == [(f.name, f.dataType) for f in CLEAN_SCHEMA.fields]
     assert not set(DROPPED_COLUMNS) & set(clean.columns)
     assert {ENGINE_NAMES[external]: external for external in ENGINE_NAMES} == EXTERNAL_NAMES
+
+
+def test_loose_dates_prices_and_huge_totals(spark):
+    values = [("2021-01-01 junk", "123\n"), ("2021-01-01T10:30:00Z", str(2**63 - 1)), ("2021-01-01 00:00", str(2**63 - 1)), ("2022-01-01\n", "7")]
+    raw = spark.createDataFrame([(None, price, date) + (None,) * 13 for date, price in values], RAW_SCHEMA)
+    clean = clean_transactions(raw)
+    assert [(r.transfer_date is not None, r.price) for r in clean.collect()] == [(False, None), (True, 2**63 - 1), (True, 2**63 - 1), (False, 7)]
+    totals = {r.year: (r.transactions, r.total_value) for r in reports.yearly_totals(clean).collect()}
+    assert totals == {None: (1, 7), 2021: (2, None)}

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import functools
 import json
+import pathlib
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from propertylake.plans import exchange, exchange_sql
+from propertylake.schema import FLIGHT_SCHEMA, RAW_SCHEMA
 from propertylake.sources import messages, search
+from propertylake.sources.csv_files import OWN_LINES, read_flight_csv, read_raw, write_csv, write_flight_csv
 from propertylake.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root, duck_rows, rows_of
 
@@ -43,6 +48,10 @@ EDGE_MESSAGES = [
     (b'"text"', 0, True),
     (b'{"price": 12', 0, True),
     (b"\xff\xfe{}", 0, True),
+    (b"{'price': 5}", 0, True),
+    (b'{"price":1} junk', 0, True),
+    (b'[{"price":1}], 2', 0, True),
+    (b' {"price":1}\n', 1, False),
     (b'{"PRICE": 7, "Old/New": "Y", "SAON": ""}', 1, False),
 ]
 
@@ -97,9 +106,9 @@ def test_bulk_lines_parse_and_pair(spark):
         assert source.get("Old/New") == doc["new_build"] and source.get("County") == doc["county"]
 
 
-def test_load_search_index_batches(spark):
+def test_load_search_index_batches(spark, scratch):
     folder = f"{data_root()}/sf0.001"
-    report = exchange.run_load_search_index(spark, folder, batch_size=100).collect()
+    report = exchange.run_load_search_index(spark, folder, client_factory=functools.partial(RecordingClient, scratch), batch_size=100).collect()
     total = read_table(spark, folder, "transfers_raw").count()
     assert sum(r["documents"] for r in report) == total
     assert max(r["documents"] for r in report) <= 100
@@ -220,16 +229,39 @@ def test_http_client_does_not_retry_client_errors(monkeypatch):
     assert calls == [1]
 
 
-def test_dry_run_client_rejects_documents_that_break_the_mapping():
-    client = search.DryRunSearchClient()
-    action = '{"index": {"_index": "real_estate_data", "_id": "x"}}'
-    assert client.bulk(f'{action}\n{{"price": 1, "County": "Alpha"}}\n') == 1
-    with pytest.raises(RuntimeError, match="not an integer"):
-        client.bulk(f'{action}\n{{"price": "1"}}\n')
-    with pytest.raises(RuntimeError, match="not in the index mapping"):
-        client.bulk(f'{action}\n{{"Street": "High St"}}\n')
-    with pytest.raises(RuntimeError, match="pair each action"):
-        client.bulk(f"{action}\n")
+class RecordingClient:
+    """Keeps every bulk body it is given as a file of ``folder``."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def create_index_if_absent(self, index: str, definition: dict) -> bool:
+        return True
+
+    def bulk(self, body: str) -> int:
+        with open(f"{self.folder}/{uuid.uuid4().hex}", "w", encoding="utf-8") as handle:
+            handle.write(body)
+        return body.count("\n") // 2
+
+
+def test_index_load_sends_every_document_once_however_little_is_read(spark, scratch):
+    folder = f"{data_root()}/sf0.001"
+    report = exchange.run_load_search_index(spark, folder, client_factory=functools.partial(RecordingClient, scratch), batch_size=50)
+    report.show(1)
+    sent = [json.loads(line)["index"]["_id"] for path in pathlib.Path(scratch).iterdir() for line in path.read_text().split("\n")[:-1:2]]
+    assert sorted(sent) == sorted(row.transaction_id for row in read_table(spark, folder, "transfers_raw").collect())
+    assert report.agg({"documents": "sum"}).first()[0] == len(sent)
+    with pytest.raises(ValueError, match="server address"):
+        exchange.run_load_search_index(spark, folder)
+
+
+def test_csv_keeps_carriage_returns_line_breaks_and_spaces(spark, scratch):
+    sale = spark.createDataFrame([("a\rb", " 1 ") + ("x\ny",) * 14], RAW_SCHEMA)
+    write_csv(sale, f"{scratch}/sales", header=False)
+    assert read_raw(spark, f"{scratch}/sales", **OWN_LINES).collect() == sale.collect()
+    flight = spark.createDataFrame([{"TailNum": " N12 ", "Dest": "a\nb", "Origin": "c\rd", "Year": 2001}], FLIGHT_SCHEMA)
+    write_flight_csv(flight, f"{scratch}/flights")
+    assert read_flight_csv(spark, f"{scratch}/flights").collect() == flight.collect()
 
 
 def test_published_values_are_one_record_arrays_with_integer_prices(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from propertylake.functions.values import parse_date, parse_price, to_int32
 
-DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?")
+DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?")
 WHOLE = re.compile(r"[+-]?[0-9]+")
 
 
