@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from propertylake.plans import batch, exchange, modelling
+from propertylake.plans import batch, exchange, market, modelling
 from propertylake.session import with_recommended_conf
 from propertylake.streaming import jobs as stream_jobs
 
@@ -38,6 +38,12 @@ JOBS = {
     "latest_sale_versions": batch.run_latest_sale_versions,
     "monthly_totals": batch.run_monthly_totals,
     "county_price_trend": batch.run_county_price_trend,
+    "refresh_dashboard": market.run_refresh_dashboard,
+    "apply_monthly_updates": market.run_apply_monthly_updates,
+    "house_price_index": market.run_house_price_index,
+    "property_resales": market.run_property_resales,
+    "comparable_sales": market.run_comparable_sales,
+    "suspect_prices": market.run_suspect_prices,
     "unmapped_code_values": batch.run_unmapped_code_values,
     "invalid_transfer_dates": batch.run_invalid_transfer_dates,
     "unparsed_prices": batch.run_unparsed_prices,
@@ -57,6 +63,7 @@ JOBS = {
     "land_sale_stream": stream_jobs.run_land_sale_stream,
     "preview_sale_stream": stream_jobs.run_preview_sale_stream,
     "stream_clean_transactions": stream_jobs.run_stream_clean_transactions,
+    "stream_unique_sales": stream_jobs.run_stream_unique_sales,
     "stream_yearly_totals": stream_jobs.run_stream_yearly_totals,
     "stream_county_averages": stream_jobs.run_stream_county_averages,
     "stream_category_report": stream_jobs.run_stream_category_report,

@@ -186,6 +186,12 @@ def county_price_trend(clean: DataFrame) -> DataFrame:
     )
 
 
+def county_totals(clean: DataFrame) -> DataFrame:
+    """Priced counts, totals and averages per county, dearest first."""
+    totals = clean.groupBy("county").agg(*_priced_measures(), mean_price().alias("avg_value"))
+    return totals.orderBy(F.col("avg_value").desc_nulls_last(), "county")
+
+
 def county_yearly_totals(clean: DataFrame) -> DataFrame:
     """Priced counts, totals and averages per (county, transfer year)."""
     return with_average(with_year(clean).groupBy("county", "year").agg(*_priced_measures()))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propertylake.operators.clean import clean_transactions
+
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Per ``transaction_id`` its last changed row, or its last row if none is changed.
@@ -14,3 +16,14 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """
     order = F.struct(F.col("record_status") == "C", "file_month", "row_no")
     return rows.groupBy("transaction_id").agg(F.max_by(F.struct(*rows.columns), order).alias("last")).select("last.*")
+
+
+def apply_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
+    """The clean table with the monthly files applied.
+
+    Every sale in ``updates`` stands once, as its latest version has it; all
+    rows that ``clean`` held of it are gone. Other rows stay, repeats included.
+    Applying the same files again changes nothing.
+    """
+    versions = clean_transactions(latest_versions(updates), keep_id=True)
+    return clean.join(versions.select("transaction_id"), "transaction_id", "left_anti").unionByName(versions)

@@ -29,6 +29,9 @@ PREVIEW_SALE_STREAM_SQL = 'SELECT "partition", "offset", TRY(decode(value)) AS t
 # Decoded records cleaned with their id.
 STREAM_CLEAN_TRANSACTIONS_SQL = f"{_CLEAN} SELECT * FROM clean"
 
+# Each distinct record cleaned with its id.
+STREAM_UNIQUE_SALES_SQL = f"{_RECORDS}, once AS (SELECT DISTINCT {', '.join(_RAW)} FROM records) {clean_sql('once')}"
+
 # Yearly priced counts, totals and averages over the decoded records.
 STREAM_YEARLY_TOTALS_SQL = f"""{_CLEAN}
 SELECT year, COUNT(price) AS transactions, CAST(SUM(price) AS BIGINT) AS total_value,
