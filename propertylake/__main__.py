@@ -95,10 +95,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing")
     parser.add_argument("--server", help="address of the search server, for load_search_index")
+    parser.add_argument("--model", help="path of a stored model, for jobs that evaluate or score")
     args = parser.parse_args(argv)
 
     spark = with_recommended_conf(SparkSession.builder.appName(f"propertylake-{args.job}")).getOrCreate()
-    options = {"server": args.server} if args.server else {}
+    options = {name: value for name, value in (("server", args.server), ("model_path", args.model)) if value}
     result = JOBS[args.job](spark, args.input, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -56,11 +56,13 @@ def unparsed_prices(raw: DataFrame) -> DataFrame:
 def repeated_transaction_ids(raw: DataFrame) -> DataFrame:
     """Ids found in two or more raw rows, with row, distinct-row and changed-row counts.
 
-    Two aggregations: first over whole rows (NULLs group together), then per
-    id, both with map-side partial aggregation, so an id repeated very often
-    costs one partial row per task rather than one task holding its rows.
+    Two aggregations: first over whole rows, then per id, both with map-side
+    partial aggregation, so an id repeated very often costs one partial row
+    per task rather than one task holding its rows. A digest stands for the
+    whole row in the shuffle; JSON leaves NULL fields out and keeps empty ones.
     """
-    whole_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256)).alias("digest")
+    whole_rows = raw.groupBy("transaction_id", "record_status", digest).agg(F.count(F.lit(1)).alias("copies"))
     return (
         whole_rows.groupBy("transaction_id")
         .agg(

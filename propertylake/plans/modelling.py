@@ -1,8 +1,8 @@
 """Model jobs: category indices, splits, the price regression and the classifiers.
 
 Training jobs store the whole fitted pipeline under the session's shared
-folder; evaluation and scoring jobs train and store first, then reload the
-stored model from disk and use only that.
+folder. Evaluation and scoring jobs use the model stored at ``model_path``;
+without one they train and store a model first, then load it.
 """
 
 from __future__ import annotations
@@ -76,18 +76,21 @@ def run_train_price_model(spark: SparkSession, folder: str) -> DataFrame:
     return price_models.coefficients(spark, model, rows)
 
 
-def run_evaluate_price_model(spark: SparkSession, folder: str) -> DataFrame:
-    """R squared and RMSE of the stored model, reloaded from disk, on the keyed test side."""
-    path, _, _ = train_and_store_price_model(spark, folder)
-    model = price_models.load_price_model(path)
+def stored_price_model(spark: SparkSession, folder: str, model_path: str | None = None):
+    """The price model at ``model_path``, or one trained and stored now."""
+    return price_models.load_price_model(model_path or train_and_store_price_model(spark, folder)[0])
+
+
+def run_evaluate_price_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """R squared and RMSE of the stored model, loaded from disk, on the keyed test side."""
+    model = stored_price_model(spark, folder, model_path)
     _, test = keyed_sides(spark, folder)
     return regression_metrics(model.transform(test))
 
 
-def run_score_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean row with its id scored by the reloaded price model, priced or not."""
-    path, _, _ = train_and_store_price_model(spark, folder)
-    model = price_models.load_price_model(path)
+def run_score_transactions(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every clean row with its id scored by the stored price model, priced or not."""
+    model = stored_price_model(spark, folder, model_path)
     return price_models.score(model, clean_sales(spark, folder, keep_id=True))
 
 
@@ -205,21 +208,28 @@ def run_train_flight_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(n, flight_models.feature_width(model), auc)], "rows bigint, features int, auc double")
 
 
-def run_evaluate_flight_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """AUC of the stored classifier, reloaded from disk, over the usable flight rows."""
-    path, _, rows = train_and_store_flight_classifier(spark, folder)
-    scored = flight_models.probabilities(flight_models.load_classifier(path), rows, ["Label"])
+def stored_flight_classifier(spark: SparkSession, folder: str, model_path: str | None = None):
+    """The flight classifier at ``model_path``, or one trained and stored now."""
+    if not model_path:
+        model_path, _, rows = train_and_store_flight_classifier(spark, folder)
+        rows.unpersist()
+    return flight_models.load_classifier(model_path)
+
+
+def run_evaluate_flight_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """AUC of the stored classifier, loaded from disk, over the usable flight rows."""
+    model = stored_flight_classifier(spark, folder, model_path)
+    rows = training_flights(spark, folder).persist()
+    scored = flight_models.probabilities(model, rows, ["Label"])
     auc = exact_auc(scored, "probability", "Label")
     positives, negatives = label_counts(rows, "Label")
     rows.unpersist()
     return spark.createDataFrame([(auc, positives, negatives)], "auc double, positives bigint, negatives bigint")
 
 
-def run_score_flights(spark: SparkSession, folder: str) -> DataFrame:
+def run_score_flights(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score every flight with its nine numbers present, unseen codes included."""
-    path, _, rows = train_and_store_flight_classifier(spark, folder)
-    rows.unpersist()
-    model = flight_models.load_classifier(path)
+    model = stored_flight_classifier(spark, folder, model_path)
     scorable = flight_models.scorable_flights(read_table(spark, folder, "flights"))
     return flight_models.probabilities(model, scorable, FLIGHT_NUMERIC_FEATURES + FLIGHT_CATEGORICAL_FEATURES)
 

@@ -18,6 +18,9 @@ from propertylake.functions.values import parse_integer
 from propertylake.schema import EXTERNAL_NAMES, EXTERNAL_SCHEMA, RAW_COLUMNS
 
 RECORDS_SCHEMA = T.ArrayType(EXTERNAL_SCHEMA)
+# A JSON number as the value of a known field. A quote before a colon always ends a key.
+_FIELDS = "|".join(rf"\Q{name}\E" for name in EXTERNAL_NAMES.values())
+NUMBER_FIELD = rf'((?<!\\)"(?:{_FIELDS})"\s*:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
 
 
 def message_text(value: Column) -> Column:
@@ -40,7 +43,9 @@ def decoded_records(value: Column) -> Column:
     """
     text = message_text(value)
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    return F.when(F.is_valid_utf8(text) & is_one_value(text), F.from_json(text, RECORDS_SCHEMA, options))
+    # Parsing would print decimals anew (2.5E7 for 25000000.0), so numbers are read as text.
+    quoted = F.regexp_replace(text, NUMBER_FIELD, '$1"$2"')
+    return F.when(F.is_valid_utf8(text) & is_one_value(text), F.from_json(quoted, RECORDS_SCHEMA, options))
 
 
 def is_rejected(records: Column) -> Column:

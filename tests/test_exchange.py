@@ -71,6 +71,16 @@ def test_message_outcomes(spark):
     assert [(r["element"], r["price"]) for r in second] == [(0, "2"), (1, "3")]
 
 
+def test_numbers_keep_their_text(spark):
+    texts = ["325000.50", "25000000.0", "1e3", "-0", "7"]
+    values = [f'{{"SAON": "\\"price\\": 1.50", "price" : {text}}}'.encode() for text in texts]
+    rows = [("t", 0, i, None, 0, None, value) for i, value in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary")
+    decoded = messages.decode_messages(df).orderBy("offset").collect()
+    assert [row["price"] for row in decoded] == texts
+    assert {row["saon"] for row in decoded} == {'"price": 1.50'}
+
+
 def test_publish_then_decode_gives_rows_back(spark):
     folder = f"{data_root()}/odd"
     raw = read_table(spark, folder, "transfers_raw")
