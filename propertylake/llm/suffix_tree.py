@@ -74,7 +74,8 @@ def encode(texts: list[str | None]) -> Iterator[Symbols]:
     waiting: list[bytes] = []
     size = 0
     for number, text in enumerate(texts, 1):
-        waiting.append(b"".join(word + b" " for word in lower_spaced_words(text)))
+        # The empty last word gives every real one its space.
+        waiting.append(b" ".join([*lower_spaced_words(text), b""]))
         size += len(waiting[-1])
         if size >= SLICE or number == len(texts):
             lengths = np.array([len(data) for data in waiting])
