@@ -19,8 +19,8 @@ COPY_BITS = 24
 COPY = 1 << COPY_BITS
 # Most copies of a document.
 MOST = 2
-# A source's rows of like size are spread over so many tasks.
-BINS = 64
+# Most rows, about, that one task puts in order; a source's rows of like size are spread over enough tasks.
+ROWS_PER_BIN = 20_000
 
 
 def source_targets(sizes: DataFrame, share: float) -> DataFrame:
@@ -49,6 +49,7 @@ def mix(docs: DataFrame, size: Column, weights: list[float], share: float, sourc
     ``MOST``. Reruns agree, since the offset and order come from hashes.
     Sources without any size have a target of 0 and are not taken.
     """
+    bins = max(1, -(-docs.count() // ROWS_PER_BIN))
     # A source's text with a mark before it, so that null is a name of its own.
     name = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("null"))
     rows = docs.select(
@@ -56,7 +57,7 @@ def mix(docs: DataFrame, size: Column, weights: list[float], share: float, sourc
         name.alias("group"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), *(F.col(f"`{column}`") for column in docs.columns)).alias("draw"),
-    ).withColumns({"like": F.floor(4 * F.log2(F.col("size") + 1)), "bin": F.pmod("draw", F.lit(BINS))})
+    ).withColumns({"like": F.floor(4 * F.log2(F.col("size") + 1)), "bin": F.pmod("draw", F.lit(bins))})
 
     chunks = rows.groupBy("group", "like", "bin").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     groups = chunks.groupBy("group").agg(F.sum("size").alias("size"))
