@@ -1,5 +1,8 @@
 """Scores of whole texts: plain word frequencies, and frequencies smoothed towards a suffix tree.
 
+What a text has said so far counts too: names and phrases come back within a
+text far more often than their share of the corpus tells.
+
 The vocabulary grows with the corpus, so no task holds all of it. Documents
 are dealt into blocks of bounded size, and each block gets the counts of just
 the words it holds.
@@ -25,6 +28,8 @@ SCORED_ROWS = 500
 SMOOTHING = 0.1
 # Stands for a text's end among the words, none of which is empty.
 END = b""
+# Words of a text after which its own frequencies count as much as the corpus's, and the same for what followed one word.
+TEXT_WEIGHT, PAIR_WEIGHT = 3000, 30
 
 
 def _words_of_block(key: tuple, rows: pa.Table) -> pa.Table:
@@ -41,6 +46,30 @@ def _words_of_block(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"block": block, "word": pa.array(learned.keys(), pa.binary()), "n": pa.array(learned.values(), pa.int64())})
 
 
+def _earlier(keys: np.ndarray) -> np.ndarray:
+    """How often each key stands before its place."""
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    earlier = np.empty(len(keys), np.int64)
+    earlier[order] = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
+    return earlier
+
+
+def recalled(words: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Log chances of a text's numbered words, given what stands before them: how often each came, then how often after the same word.
+
+    ``chance`` has their natural logarithms without the text. The last word
+    is the text's end and also stands before the first.
+    """
+    before = np.roll(words, 1)
+    alone = _earlier(words), np.arange(len(words)), TEXT_WEIGHT
+    paired = _earlier(before * (words.max() + 1) + words), _earlier(before), PAIR_WEIGHT
+    for found, asked, weight in (alone, paired):
+        with np.errstate(divide="ignore"):
+            chance = np.logaddexp(np.log(found), np.log(weight) + chance) - np.log(asked + weight)
+    return chance
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id", text: str = "text", learn: str = "learn") -> DataFrame:
     """``docs`` without ``text`` and ``learn``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -50,6 +79,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id", text: st
     is the text's log10 probability when each token's count is smoothed
     towards the chance that ``tree`` gives it, with as much weight as there
     are distinct words; so unseen words are told apart by their spelling.
+    Words and pairs of words that the text has used before are likelier.
     Null texts count as empty. Repeated and null keys are rows like any other.
     """
     spark = docs.sparkSession
@@ -84,7 +114,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id", text: st
                 at = np.fromiter(map(place.__getitem__, [*lower_spaced_words(text), END]), np.int64)
                 chance = np.logaddexp(seen_often[at], spelled[done : done + len(at)]) - np.log(total + distinct + 1)
                 done += len(at)
-                found.append((len(at), np.count_nonzero(count[at]), share[at].sum(), chance.sum() / np.log(10)))
+                found.append((len(at), np.count_nonzero(count[at]), share[at].sum(), recalled(at, chance).sum() / np.log(10)))
         tokens, seen, base, scores = zip(*found, strict=True) if found else ((), (), (), ())
         added = {
             "n_tokens": pa.array(tokens, pa.int64()),

@@ -45,6 +45,21 @@ def test_counts_do_not_depend_on_slices(docs, tree, monkeypatch):
     assert np.allclose(tree.score_tokens(texts), whole)
 
 
+def test_chances_given_the_text_so_far_match_plain_counts_and_add_up_to_one():
+    share, end = [0.4, 0.3, 0.2, 0.1], 3
+    text = [0, 1, 0, 1, 2, 0, 0, 1]
+
+    def chance(before, word):
+        alone = (before.count(word) + word_scores.TEXT_WEIGHT * share[word]) / (len(before) + word_scores.TEXT_WEIGHT)
+        followed = [b for a, b in zip([end, *before], before, strict=False) if a == [end, *before][-1]]
+        return (followed.count(word) + word_scores.PAIR_WEIGHT * alone) / (len(followed) + word_scores.PAIR_WEIGHT)
+
+    words = np.array([*text, end])
+    expected = [chance(text[:i], word) for i, word in enumerate(words.tolist())]
+    assert np.allclose(np.exp(word_scores.recalled(words, np.log(np.array(share))[words])), expected)
+    assert np.isclose(sum(chance(text, word) for word in range(4)), 1)
+
+
 def check_scores(frame, tree):
     rows = frame.select("doc_id", "text").collect()
     tokens = [[*(row.text or "").encode().lower().split(), None] for row in rows]
