@@ -67,6 +67,29 @@ def test_trees_add_look_alikes_and_redaction_covers_all(spark, docs, empty):
     assert personal_data.learn_looks(docs) == {} and personal_data.redact(empty).count() == 0
 
 
+def test_data_beside_other_numbers_and_unknown_forms_are_added(spark):
+    """All numbers and addresses are made up; the cards are well-known test numbers."""
+    card, other, phone = "4111111111111111", "5500000000000004", "+1 (826) 555-0181"
+    expected = {
+        f"{card} {other}": [("card", card), ("card", other)],
+        f"on {card} 123 é": [("card", card)],
+        "1234 4111 1111 1111 1111": [("card", "4111 1111 1111 1111")],
+        f"𝄞 {phone} 190.137.223.204 du": [("phone", phone)],
+        f"{phone} 4111 1111 1111 1111": [("card", "4111 1111 1111 1111"), ("phone", phone)],
+        "ask 826-555-0181 or (826) 555-0182": [("phone", "(826) 555-0182"), ("phone", "826-555-0181")],
+        "Tel. 555-0199, 030 1234567": [("phone", "030 1234567"), ("phone", "555-0199")],
+        "an jörg.müller@example.com.": [("email", "jörg.müller@example.com")],
+        f"{card}, {phone}, a@example.com, 10.0.0.1": [],
+        "order 12-34-567 of 01.02.2024, pages 100 200 300 400 500": [],
+        "12 34 56 78 90 12 34 56 78 90 12 34 56": [],
+    }
+    frame = spark.createDataFrame([(text,) for text in expected], "text string")
+    for text, found in frame.select("text", personal_data.personal_spans(frame.text, {})).collect():
+        assert sorted((kind, text[start:stop]) for kind, start, stop in found.added) == expected[text], text
+    redacted = {row.text for row in personal_data.redact(frame).collect()}
+    assert {"<card> <card>", "𝄞 <phone> <ip> du", "an <email>."} <= redacted
+
+
 def test_no_python_workers(spark, docs):
     planned = docs.select(personal_data.personal_spans(docs.text, {"at 0 0 1 1 0 0": "email"}))
     assert "Python" not in planned._jdf.queryExecution().toString()
