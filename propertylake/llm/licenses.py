@@ -21,6 +21,17 @@ from propertylake.llm.text import plain_words
 # Phrases that name a license wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+# Names that make a short notice by themselves. They count as spans, not as places of phrases.
+NAMES = {
+    "Apache License": "apache",
+    "Apache 2.0": "apache",
+    "MIT License": "mit",
+    "BSD License": "bsd",
+    "GNU GPL": "gpl",
+    "Creative Commons Attribution": "cc-by",
+    "Mozilla Public License": "mpl",
+}
+
 # Usual notices by license, as authors put them into files.
 NOTICES = [
     ("mit", "released under the MIT License"),
@@ -132,13 +143,13 @@ class Span:
 
 
 class LicenseScanner:
-    def __init__(self, notices: list[tuple[str, str]] = NOTICES, phrases: dict[str, str] = PHRASES):
-        self.labels = [label for label, _ in notices] + list(phrases.values())
-        self.first_phrase = len(notices)
-        self.automaton = NoticeAutomaton([plain_words(text) for text in [*(text for _, text in notices), *phrases]])
+    def __init__(self, notices: list[tuple[str, str]] = NOTICES, phrases: dict[str, str] = PHRASES, names: dict[str, str] = NAMES):
+        self.labels = [label for label, _ in notices] + list(phrases.values()) + list(names.values())
+        self.first_phrase, self.first_name = len(notices), len(notices) + len(phrases)
+        self.automaton = NoticeAutomaton([plain_words(text) for text in [*(text for _, text in notices), *phrases, *names]])
         sizes = [len(words) for words in self.automaton.sequences]
         self.sizes = sizes
-        # Phrases that end wherever a state's runs do, with their lengths.
+        # Phrases and names that end wherever a state's runs do, with their lengths.
         self.phrases_at = [
             [(number, sizes[number]) for number in range(self.first_phrase, len(sizes)) if self._ends_with(state, number)]
             for state in range(len(self.automaton.states))
@@ -151,16 +162,20 @@ class LicenseScanner:
         return False
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], list[Span]]:
-        """Places of phrases as (first word, label), and spans that cover most of a notice."""
-        places, matches, before = [], [], (0, 0, 0)
+        """Places of phrases as (first word, label), and spans that hold a name or cover most of a notice."""
+        places, named, matches, before = [], [], [], (0, 0, 0)
         for end, state, length in self.automaton.statistics(words):
-            places += [(end - size, self.labels[number]) for number, size in self.phrases_at[state] if size <= length]
+            for number, size in self.phrases_at[state]:
+                if size <= length and number < self.first_name:
+                    places.append((end - size, self.labels[number]))
+                elif size <= length:
+                    named.append(Span(self.labels[number], end - size, end, 1.0))
             if before[2] >= MIN_MATCH and (end != before[0] + 1 or length <= before[2]):
                 matches.append(before)
             before = (end, state, length)
         if before[2] >= MIN_MATCH:
             matches.append(before)
-        return places, self._chain(matches)
+        return places, self._chain(matches) + named
 
     def _chain(self, matches: list[tuple[int, int, int]]) -> list[Span]:
         # Per notice the open chain: start and end in the text, end in the notice, words covered.
@@ -194,8 +209,8 @@ def license_notices(text: Column) -> Column:
 
     ``n_base`` counts the places of the known phrases, ``first_word`` and
     ``last_word`` are their smallest and largest start (words from 0).
-    ``spans`` are the stretches that cover a notice, with the share covered;
-    ``score`` is the best share, 1 where a phrase stands and 0 for none.
+    ``spans`` are the stretches that cover a notice or name a license, with the
+    share covered; ``score`` is the best share, 1 where a phrase stands and 0 for none.
     """
     scanner = LicenseScanner()
 

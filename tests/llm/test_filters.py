@@ -102,6 +102,20 @@ def test_license_phrases_and_notices(spark, docs, empty):
     assert empty.select(licenses.license_notices(empty.text)).count() == 0
 
 
+def test_short_license_notices():
+    texts = {
+        "Licensed under the Apache License 2.0": {"apache"},
+        "Apache-2.0": {"apache"},
+        "Use is under the BSD license.": {"bsd"},
+        "Under the terms of the Mozilla Public License 2.0": {"mpl"},
+        "Licensed under the Example License 2.0": set(),
+        "the license, version 2.0": set(),
+    }
+    scanner = licenses.LicenseScanner()
+    for text, labels in texts.items():
+        assert {span.label for span in scanner.scan(plain_words(text))[1]} == labels, text
+
+
 def test_automaton_gives_matching_statistics():
     rng = np.random.default_rng(4)
     sequences = [[bytes([97 + c]) for c in rng.integers(0, 3, 12)] for _ in range(4)]
