@@ -74,7 +74,9 @@ def _masks(radius: int) -> list[int]:
 def _planes(lanes: np.ndarray) -> np.ndarray:
     """Words of bits: [word, bit] holds that bit of the 64 fingerprints of a row of ``lanes``."""
     bits = np.unpackbits(lanes.view(np.uint8).reshape(len(lanes), LANES, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little").view("<u8")[..., 0]
+    octets = np.packbits(bits.transpose(0, 2, 1), axis=2, bitorder="little")
+    # A single word comes back in column order, which can't be read as whole words.
+    return np.ascontiguousarray(octets).view("<u8")[..., 0]
 
 
 def near_lanes(queries: np.ndarray, planes: np.ndarray, used: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

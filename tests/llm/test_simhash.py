@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from propertylake.llm import simhash
@@ -81,6 +82,14 @@ def test_bit_sliced_distances():
     assert set(nodes[:-2]) == set(members.view(np.int64))
 
 
+@pytest.mark.parametrize("words", [1, 2, 1024, 1025])
+def test_any_number_of_words_is_compared(words):
+    """One piece per word, each of two fingerprints that lie one bit apart."""
+    pieces = [np.array([4 * i, 4 * i + 1], np.int64) for i in range(words)]
+    nodes, roots = simhash.linked_groups(pieces, 1)
+    assert nodes.tolist() == [v for piece in pieces for v in piece] and roots.tolist() == [piece[0] for piece in pieces for _ in piece]
+
+
 def test_one_row_of_each_group_stays(docs, repeated, empty):
     kept = simhash.drop_near_duplicates(docs)
     texts = {row.doc_id: row.text for row in docs.collect()}
