@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propertylake.llm import (
     decontamination,
+    filter_audit,
     licenses,
     mixing,
     personal_data,
@@ -14,7 +18,9 @@ from propertylake.llm import (
     quality_rules,
     sharding,
     simhash,
+    source_divergence,
     suffix_tree,
+    token_counts,
     url_filter,
     word_scores,
 )
@@ -26,6 +32,7 @@ SHINGLE_WORDS, MAX_DISTANCE = 3, 3
 MIX_WEIGHTS, MIX_SHARE = [3, 1, 2], 1.5
 GOOD_FROM = 0.3
 SHARDS = 24
+TOKENIZER, MAX_TOKENS = "piece_bpe_32k.model", 4096
 URL_RULES = [
     UrlRule("org", "/", ALLOW),
     UrlRule("example.org", "/es/", BLOCK),
@@ -145,3 +152,23 @@ def run_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     tree = suffix_tree.fit_suffix_tree(docs.where("not held_out"))
     scored = word_scores.score_texts(docs.withColumn("learn", ~F.col("held_out")), tree)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a model's context.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that ``TOKENIZER_DIR`` names.
+    """
+    model = Path(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER).read_bytes()
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def run_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def run_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in every order they may run in, and which good and toxic documents go."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
