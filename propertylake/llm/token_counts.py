@@ -4,9 +4,10 @@ No piece of the vocabulary reaches from one pre-token into the next, so a
 text's tokens are those of its pre-tokens. The pieces of each distinct
 pre-token are counted once and joined to the frequencies per document.
 
-Pre-tokens that make up at least ``FREQUENT`` of the corpus by length, so at
-most 1 / ``FREQUENT`` of them, are looked up in a dictionary that every task
-holds. Only the others are joined, and none of those can fill a task alone.
+Frequent pre-tokens are looked up in a dictionary that every task holds. It has
+those that make up ``FREQUENT`` of the corpus by length, as far as the parts
+that they are frequent in show, so at most 1 / ``FREQUENT`` entries and all with
+twice that share. Only the others are joined, and none of those can fill a task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from propertylake.llm.text import with_added
 from propertylake.session import shared_dir
 
-FREQUENT = 1e-6
+FREQUENT = 5e-7
 # Longest pre-token, in characters, that the dictionary takes.
 LONGEST = 32
 # Spaces belong to what follows them; Latin letters, line feeds and all else never share a piece.
@@ -68,19 +69,25 @@ class PieceCounter:
 
 
 def frequent_pre_tokens(docs: DataFrame, text: str) -> list[str]:
-    """Short pre-tokens that make up ``FREQUENT`` of all text or more."""
+    """Short pre-tokens that surely make up ``FREQUENT`` of all text, among them all short ones with twice that share.
+
+    Each part of the corpus reports those frequent within it; what goes
+    unreported is less than ``FREQUENT`` of the corpus for any pre-token.
+    """
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = Counter()
+            seen, size = Counter(), 0
             for value in batch["text"]:
                 seen.update(pre_tokens(value))
-            yield pd.DataFrame({"part": list(seen), "n": list(seen.values())}).astype({"n": "int64"})
+                size += len(value or "") + 1
+            often = [(part, n) for part, n in seen.items() if len(part) <= LONGEST and n * len(part) >= FREQUENT * size]
+            if often:
+                yield pd.DataFrame(often, columns=["part", "n"])
 
-    size = docs.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 0
+    size = docs.agg(F.sum(F.coalesce(F.length(text), F.lit(0)) + 1)).first()[0] or 0
     counts = docs.select(F.col(text).alias("text")).mapInPandas(tally, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    frequent = counts.where((F.length("part") <= LONGEST) & (F.col("n") * F.octet_length("part") >= FREQUENT * size))
-    return [row.part for row in frequent.select("part").collect()]
+    return [row.part for row in counts.where(F.col("n") * F.length("part") >= FREQUENT * size).select("part").collect()]
 
 
 def count_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
