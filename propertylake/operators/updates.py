@@ -14,7 +14,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     Last means the latest file, then the highest row number. One aggregation
     with partial results keeps an id with very many versions off the shuffle.
     """
-    order = F.struct(F.col("record_status") == "C", "file_month", "row_no")
+    order = F.struct(F.col("record_status").eqNullSafe("C"), "file_month", "row_no")
     return rows.groupBy("transaction_id").agg(F.max_by(F.struct(*rows.columns), order).alias("last")).select("last.*")
 
 

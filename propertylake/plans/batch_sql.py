@@ -255,5 +255,5 @@ FROM per_id p JOIN distinct_rows d USING (transaction_id)
 
 LATEST_SALE_VERSIONS_SQL = """
 SELECT * FROM sale_updates
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY record_status = 'C' DESC, file_month DESC, row_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY record_status IS NOT DISTINCT FROM 'C' DESC, file_month DESC, row_no DESC) = 1
 """

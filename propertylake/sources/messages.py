@@ -22,6 +22,9 @@ RECORDS_SCHEMA = T.ArrayType(EXTERNAL_SCHEMA)
 _FIELDS = "|".join(rf"\Q{name}\E" for name in EXTERNAL_NAMES.values())
 NUMBER_FIELD = rf'((?<!\\)"(?:{_FIELDS})"\s*:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
 
+# A number that parsing could print anew: one with decimals or an exponent.
+DECIMAL_NUMBER = r":\s*-?[0-9]+[.eE]"
+
 
 def message_text(value: Column) -> Column:
     """The message bytes read as UTF-8 text (not validated)."""
@@ -29,9 +32,14 @@ def message_text(value: Column) -> Column:
 
 
 def is_one_value(text: Column) -> Column:
-    """Whether ``text`` is one JSON value with no more text after it: put into an array it is the only element."""
-    length = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(length == 1, F.lit(False))
+    """Whether ``text`` is one JSON value with no more text after it.
+
+    In an array of its own it is the only element, and before another element
+    it is the first of two. Text that closes the array itself can't be both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def decoded_records(value: Column) -> Column:
@@ -41,11 +49,22 @@ def decoded_records(value: Column) -> Column:
     object or array of objects; an array element that is not an object comes
     back as a NULL element. A lone object gives a one-element array.
     """
+    # Parsing would print decimals anew (2.5E7 for 25000000.0), so numbers are read as text.
     text = message_text(value)
+    quoted = F.when(text.rlike(DECIMAL_NUMBER), F.regexp_replace(text, NUMBER_FIELD, '$1"$2"')).otherwise(text)
+    return parsed_objects(text, quoted, RECORDS_SCHEMA)
+
+
+def parsed_objects(text: Column, source: Column, schema: T.ArrayType | str) -> Column:
+    """``source`` parsed as an array of objects with the fields of ``schema``; NULL if ``text`` is not one JSON value."""
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    # Parsing would print decimals anew (2.5E7 for 25000000.0), so numbers are read as text.
-    quoted = F.regexp_replace(text, NUMBER_FIELD, '$1"$2"')
-    return F.when(F.is_valid_utf8(text) & is_one_value(text), F.from_json(quoted, RECORDS_SCHEMA, options))
+    return F.when(F.is_valid_utf8(text) & is_one_value(text), F.from_json(source, schema, options))
+
+
+def is_undecodable(value: Column) -> Column:
+    """Whether a message is rejected, found without reading its fields."""
+    text = message_text(value)
+    return is_rejected(parsed_objects(text, text, "array<struct<price: string>>"))
 
 
 def is_rejected(records: Column) -> Column:
@@ -89,7 +108,7 @@ def reject_messages(messages: DataFrame) -> DataFrame:
     A NULL value, bytes that are not UTF-8 JSON, JSON that is neither an
     object nor an array, or an array holding anything but objects.
     """
-    return messages.where(is_rejected(decoded_records(F.col("value")))).select("partition", "offset", "value")
+    return messages.where(is_undecodable(F.col("value"))).select("partition", "offset", "value")
 
 
 def rejection_reason(value: Column) -> Column:
@@ -102,7 +121,7 @@ def rejection_reason(value: Column) -> Column:
     parsed = F.try_parse_json(text)
     kind = F.schema_of_variant(parsed)
     return (
-        F.when(~is_rejected(decoded_records(value)), F.lit(None).cast("string"))
+        F.when(~is_undecodable(value), F.lit(None).cast("string"))
         .when(value.isNull(), F.lit("null value"))
         .when(~F.is_valid_utf8(text), F.lit("not UTF-8"))
         .when(parsed.isNull() | ~is_one_value(text), F.lit("not JSON"))

@@ -51,6 +51,12 @@ EDGE_MESSAGES = [
     (b"{'price': 5}", 0, True),
     (b'{"price":1} junk', 0, True),
     (b'[{"price":1}], 2', 0, True),
+    (b'{"price":"1"}]', 0, True),
+    (b'{"price":"1"}],[5', 0, True),
+    (b'{"price":"1"}] garbage', 0, True),
+    (b'[{"price":"1"}]]', 0, True),
+    (b'{"price":"1"},5],[1', 0, True),
+    (b'', 0, True),
     (b' {"price":1}\n', 1, False),
     (b'{"PRICE": 7, "Old/New": "Y", "SAON": ""}', 1, False),
 ]

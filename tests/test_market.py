@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from propertylake.operators import market as operators
+from propertylake.operators.updates import latest_versions
 from propertylake.plans import market, market_sql
 from propertylake.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root, duck_rows, rows_of
@@ -43,6 +44,12 @@ def test_same_updates_again_change_nothing(spark, scratch):
     assert rows_of(market.update_table(spark, f"{scratch}/clean", read_table(spark, folder, "sale_updates"))) == once
 
 
+def test_missing_status_is_no_change(spark):
+    rows = [("a", date(2026, 1, 1), 1, "A"), ("a", date(2026, 2, 1), 1, None), ("b", date(2026, 1, 1), 1, "C"), ("b", date(2026, 2, 1), 1, None)]
+    versions = latest_versions(spark.createDataFrame(rows, "transaction_id string, file_month date, row_no long, record_status string"))
+    assert {row.transaction_id: row.file_month.month for row in versions.collect()} == {"a": 2, "b": 1}
+
+
 def test_index_of_one_cell(spark):
     rows = [("Eastmarch", 1, date(2020, 5, 1), 100_000), ("Eastmarch", 1, date(2021, 5, 1), 400_000)]
     clean = spark.createDataFrame(rows, "county string, property_type int, transfer_date date, price bigint")
