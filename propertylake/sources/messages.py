@@ -77,15 +77,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", "value", decoded_records(F.col("value")).alias("records"))
 
 
-def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per sale record of parsed messages; rejected messages give none."""
+def explode_records(parsed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """One row per sale record of parsed messages, after their columns ``keep``; rejected messages give none."""
     records = F.col("records")
     decoded = parsed.select(
-        "partition", "offset", F.posexplode(F.when(~is_rejected(records), records)).alias("element", "record")
+        *keep, F.posexplode(F.when(~is_rejected(records), records)).alias("element", "record")
     )
     return decoded.select(
-        "partition",
-        "offset",
+        *keep,
         F.col("element").cast("int").alias("element"),
         *[F.col("record").getField(EXTERNAL_NAMES[name]).alias(name) for name in RAW_COLUMNS],
     )

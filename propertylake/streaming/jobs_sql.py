@@ -53,8 +53,7 @@ SELECT dimension, type, COUNT(*) AS transactions, CAST(SUM(price) AS BIGINT) AS
 FROM labelled WHERE type IS NOT NULL GROUP BY dimension, type
 """
 
-# Search documents of the decoded records.
-STREAM_SEARCH_DOCUMENTS_SQL = f"""{_CLEAN}
+_DOCUMENTS = """
 SELECT transaction_id,
        TRY_CAST(price AS INTEGER) AS price,
        strftime(transfer_date, '%m/%d/%Y') AS transfer_date,
@@ -64,3 +63,15 @@ SELECT transaction_id,
        locality, district, county, sale_category
 FROM clean
 """
+
+# Search documents of the decoded records.
+STREAM_SEARCH_DOCUMENTS_SQL = _CLEAN + _DOCUMENTS
+
+# The search document of each id's last record, by message time and place.
+STREAM_SEARCH_INDEX_SQL = f"""WITH decoded AS ({DECODE_SALE_MESSAGES_SQL}), records AS (
+  SELECT {", ".join(f"NULLIF({c}, '') AS {c}" for c in _RAW)}
+  FROM (SELECT d.*, m."timestamp" FROM decoded d JOIN sale_messages m USING ("partition", "offset")) placed
+  WHERE placed.transaction_id <> ''
+  QUALIFY row_number() OVER (PARTITION BY placed.transaction_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, element DESC) = 1
+), clean AS ({clean_sql("records")})
+{_DOCUMENTS}"""
