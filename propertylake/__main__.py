@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from propertylake.plans import batch, exchange, market, modelling
+from propertylake.plans import batch, exchange, market, modelling, monthly_reports
 from propertylake.session import with_recommended_conf
 from propertylake.streaming import jobs as stream_jobs
 
@@ -44,6 +44,13 @@ JOBS = {
     "property_resales": market.run_property_resales,
     "comparable_sales": market.run_comparable_sales,
     "suspect_prices": market.run_suspect_prices,
+    "double_registrations": market.run_double_registrations,
+    "repeat_sales_index": market.run_repeat_sales_index,
+    "county_price_percentiles": market.run_county_price_percentiles,
+    "price_density_map": market.run_price_density_map,
+    "suggest_counties": market.run_suggest_counties,
+    "update_reports_by_month": monthly_reports.run_update_reports_by_month,
+    "stream_resale_notices": stream_jobs.run_stream_resale_notices,
     "unmapped_code_values": batch.run_unmapped_code_values,
     "invalid_transfer_dates": batch.run_invalid_transfer_dates,
     "unparsed_prices": batch.run_unparsed_prices,

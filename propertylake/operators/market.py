@@ -35,20 +35,44 @@ def house_price_index(clean: DataFrame) -> DataFrame:
     return cells.groupBy("year").agg(F.sum("sales").alias("sales"), (100 * F.exp(above)).alias("price_index"))
 
 
+HOME = ["postcode", "paon", "saon"]
+
+
+def home_sales(clean: DataFrame) -> DataFrame:
+    """Priced and dated sales whose home is known: its postcode, building and unit."""
+    return clean.where("price > 0 and transfer_date is not null and postcode != 'UNKNOWN' and paon != '0'")
+
+
 def property_resales(clean: DataFrame) -> DataFrame:
     """Every sale of a home that was sold before, beside the sale before it; ``growth`` is the ratio of their prices.
 
     A home is a postcode, building and unit. Several rows of a home on one day
     are one sale at the highest price, so the window sees one row a day.
     """
-    home = ["postcode", "paon", "saon"]
-    known = clean.where("price > 0 and transfer_date is not null and postcode != 'UNKNOWN' and paon != '0'")
-    sales = known.groupBy(*home, "transfer_date").agg(F.max("price").alias("price"))
-    earlier = Window.partitionBy(*home).orderBy("transfer_date")
+    sales = home_sales(clean).groupBy(*HOME, "transfer_date").agg(F.max("price").alias("price"))
+    earlier = Window.partitionBy(*HOME).orderBy("transfer_date")
     paired = sales.withColumn("previous_date", F.lag("transfer_date").over(earlier)).withColumn("previous_price", F.lag("price").over(earlier))
     return paired.where("previous_date is not null").withColumn("growth", F.col("price") / F.col("previous_price"))
 
 
+def double_registrations(clean: DataFrame, days: int = 90) -> DataFrame:
+    """Two sales of one home under different ids, at most ``days`` apart and a tenth of the higher price.
+
+    Sales are cut into periods of ``days``; each meets those of its own period
+    and of the two beside it, so a home with very many sales is spread over its
+    periods. Rows equal in id, home, date and price are one sale.
+    """
+    sales = home_sales(clean).select("transaction_id", *HOME, "transfer_date", "price").distinct()
+    period = F.floor(F.unix_date("transfer_date") / days)
+    others = sales.select(*HOME, *(F.col(name).alias(f"other_{name}") for name in ("transaction_id", "transfer_date", "price")), F.explode(F.array(period - 1, period, period + 1)).alias("period"))
+    met = sales.withColumn("period", period).join(others, [*HOME, "period"])
+    gap = F.abs(F.date_diff("transfer_date", "other_transfer_date"))
+    # Whole numbers: ten times the difference exceeds a price just when the difference exceeds a tenth of it, rounded down.
+    close = F.abs(F.col("price") - F.col("other_price")) <= F.call_function("div", F.greatest("price", "other_price"), F.lit(10))
+    pairs = met.where((F.col("transaction_id") < F.col("other_transaction_id")) & (gap <= days) & close)
+    return pairs.select("transaction_id", F.col("other_transaction_id").alias("other_id"), *HOME, "transfer_date", F.col("other_transfer_date").alias("other_date"), "price", "other_price")
+
+
 def suspect_prices(clean: DataFrame, factor: int = 10) -> DataFrame:
     """Sales priced over ``factor`` times the median of homes like them, or under that part of it.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propertylake.operators import market, reports
+from propertylake.operators import market, percentiles, places, quality, repeat_sales, reports
 from propertylake.operators.updates import apply_updates
 from propertylake.plans.batch import CATEGORY_REPORT_SCHEMA, YEARLY_REPORT_SCHEMA, clean_sales, write_report, write_table
 from propertylake.session import run_dir
@@ -81,3 +81,37 @@ def run_comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
 def run_suspect_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Sales whose price looks a digit too long or too short for homes like them."""
     return market.suspect_prices(clean_sales(spark, folder, keep_id=True))
+
+
+def updated_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean sales with the monthly files applied, not stored."""
+    return apply_updates(clean_sales(spark, folder, keep_id=True), read_table(spark, folder, "sale_updates"))
+
+
+def run_repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly price index from homes sold more than once."""
+    return repeat_sales.repeat_sales_index(market.property_resales(updated_sales(spark, folder)))
+
+
+def run_double_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales probably registered twice under different ids."""
+    return market.double_registrations(updated_sales(spark, folder))
+
+
+def run_county_price_percentiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Price percentiles per county and span of years, answered from the summaries stored at ``output``."""
+    output = output or run_dir(spark, "price_summaries")
+    write_table(percentiles.price_summaries(clean_sales(spark, folder)), output)
+    return percentiles.span_percentiles(spark.read.parquet(output))
+
+
+def run_price_density_map(spark: SparkSession, folder: str) -> DataFrame:
+    """County averages spread over the pixels of the price map."""
+    averages = reports.county_averages(clean_sales(spark, folder))
+    return places.price_density(reports.county_map_points(averages, read_table(spark, folder, "county_coords")))
+
+
+def run_suggest_counties(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely counties for names that the price map cannot place."""
+    coords = read_table(spark, folder, "county_coords")
+    return places.suggest_counties(quality.counties_without_coords(clean_sales(spark, folder), coords), coords)

@@ -3,6 +3,8 @@
 from propertylake.plans.batch_sql import (
     CATEGORY_REPORT_SQL,
     CLEAN_TRANSACTIONS_WITH_ID_SQL,
+    COUNTIES_WITHOUT_COORDS_SQL,
+    COUNTY_MAP_POINTS_SQL,
     LATEST_SALE_VERSIONS_SQL,
     YEARLY_REPORT_LATEST_SQL,
     clean_sql,
@@ -68,3 +70,62 @@ SUSPECT_PRICES_SQL = f"""
 SELECT transaction_id, county, property_type, year, price, median_price FROM judged
 WHERE price > 10 * median_price OR price < median_price / 10
 """
+
+# Every two sales of a home, compared directly.
+DOUBLE_REGISTRATIONS_SQL = f"""
+WITH sales AS (
+  SELECT DISTINCT transaction_id, postcode, paon, saon, transfer_date, price FROM ({APPLY_MONTHLY_UPDATES_SQL})
+  WHERE price > 0 AND transfer_date IS NOT NULL AND postcode <> 'UNKNOWN' AND paon <> '0'
+)
+SELECT a.transaction_id, b.transaction_id AS other_id, a.postcode, a.paon, a.saon, a.transfer_date, b.transfer_date AS other_date, a.price, b.price AS other_price
+FROM sales a JOIN sales b ON a.postcode = b.postcode AND a.paon = b.paon AND a.saon = b.saon AND a.transaction_id < b.transaction_id
+WHERE abs(a.transfer_date - b.transfer_date) <= 90 AND 10 * abs(a.price::HUGEINT - b.price) <= greatest(a.price, b.price)
+"""
+
+# Every point against every pixel around it.
+PRICE_DENSITY_MAP_SQL = f"""
+WITH placed AS (
+  SELECT avg_value, 512 * pow(2, 5.5) * (longitude + 180) / 360 AS x,
+         512 * pow(2, 5.5) * (1 - ln(tan(pi() / 4 + radians(latitude) / 2)) / pi()) / 2 AS y
+  FROM ({COUNTY_MAP_POINTS_SQL}) WHERE abs(latitude) <= 85 AND abs(longitude) <= 180 AND avg_value IS NOT NULL
+), near AS (
+  SELECT CAST(floor(x) + i.d AS INTEGER) AS pixel_x, CAST(floor(y) + j.d AS INTEGER) AS pixel_y, avg_value,
+         pow(floor(x) + i.d + 0.5 - x, 2) + pow(floor(y) + j.d + 0.5 - y, 2) AS apart
+  FROM placed, (SELECT unnest(range(-52, 53)) AS d) i, (SELECT unnest(range(-52, 53)) AS d) j
+)
+SELECT pixel_x, pixel_y, SUM(avg_value * exp(-4.5 * apart / 2500)) AS density
+FROM near WHERE apart <= 2500 AND pixel_x BETWEEN 0 AND 23169 AND pixel_y BETWEEN 0 AND 23169 GROUP BY pixel_x, pixel_y
+"""
+
+# Every unplaced name against every known one.
+SUGGEST_COUNTIES_SQL = f"""
+SELECT u.county, c.county AS suggestion, CAST(levenshtein(lower(trim(u.county, ' ')), lower(trim(c.county, ' '))) AS INTEGER) AS distance, u.rows
+FROM ({COUNTIES_WITHOUT_COORDS_SQL}) u, county_coords c
+WHERE u.county <> 'UNKNOWN' AND levenshtein(lower(trim(u.county, ' ')), lower(trim(c.county, ' '))) <= 1
+QUALIFY distance = min(distance) OVER (PARTITION BY u.county)
+"""
+
+# A full recount after every month. The month leads each version's id, so that the cleaned rows still tell it.
+UPDATE_REPORTS_BY_MONTH_SQL = f"""
+WITH {_CLEAN}, months AS (SELECT DISTINCT file_month AS month FROM sale_updates), versions AS (
+  SELECT u.* REPLACE (strftime(month, '%Y-%m-%d') || u.transaction_id AS transaction_id) FROM months JOIN sale_updates u ON u.file_month <= month
+  QUALIFY row_number() OVER (PARTITION BY month, u.transaction_id ORDER BY u.record_status IS NOT DISTINCT FROM 'C' DESC, u.file_month DESC, u.row_no DESC) = 1
+), sales AS (
+  SELECT month, clean.* FROM months, clean
+  WHERE NOT EXISTS (SELECT 1 FROM sale_updates u WHERE u.transaction_id = clean.transaction_id AND u.file_month <= month)
+  UNION ALL
+  SELECT CAST(left(transaction_id, 10) AS DATE), cleaned.* FROM ({clean_sql("versions")}) cleaned
+), lines AS (
+  SELECT month, 'yearly' AS report, CAST(year(transfer_date) AS VARCHAR) AS label, price FROM sales
+  UNION ALL
+  SELECT month, 'category', CASE tenure WHEN 1 THEN 'Freehold' WHEN 2 THEN 'Leasehold' END, price FROM sales
+  UNION ALL
+  SELECT month, 'category', CASE new_build WHEN 1 THEN 'New' ELSE 'Old' END, price FROM sales
+  UNION ALL
+  SELECT month, 'county', county, price FROM sales
+)
+SELECT month AS file_month, report, label, CASE report WHEN 'category' THEN COUNT(*) ELSE COUNT(price) END AS transactions,
+       CAST(SUM(price) AS BIGINT) AS total_value, CAST(SUM(price) AS DOUBLE) / NULLIF(transactions, 0) AS avg_value
+FROM lines WHERE label IS NOT NULL GROUP BY month, report, label
+QUALIFY report <> 'yearly' OR row_number() OVER (PARTITION BY month, report ORDER BY TRY_CAST(label AS INTEGER) DESC) <= 10
+"""

@@ -5,7 +5,7 @@ over the decoded records, so each statement decodes ``sale_messages``,
 turns empty text into NULL and then states the result.
 """
 
-from propertylake.plans.batch_sql import clean_sql
+from propertylake.plans.batch_sql import CLEAN_TRANSACTIONS_WITH_ID_SQL, clean_sql
 from propertylake.plans.exchange_sql import DECODE_SALE_MESSAGES_SQL
 
 _RAW = [
@@ -75,3 +75,15 @@ STREAM_SEARCH_INDEX_SQL = f"""WITH decoded AS ({DECODE_SALE_MESSAGES_SQL}), reco
   QUALIFY row_number() OVER (PARTITION BY placed.transaction_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, element DESC) = 1
 ), clean AS ({clean_sql("records")})
 {_DOCUMENTS}"""
+
+# Arriving sales beside the last sale of the home before, stored or arrived.
+STREAM_RESALE_NOTICES_SQL = f"""{_CLEAN}, daily AS (
+  SELECT postcode, paon, saon, transfer_date, MAX(price) AS price, bool_or(arrived) AS arrived
+  FROM (SELECT *, TRUE AS arrived FROM clean UNION ALL SELECT *, FALSE FROM ({CLEAN_TRANSACTIONS_WITH_ID_SQL})) sales
+  WHERE price > 0 AND transfer_date IS NOT NULL AND postcode <> 'UNKNOWN' AND paon <> '0' GROUP BY ALL
+)
+SELECT now.* EXCLUDE (arrived), before.transfer_date AS previous_date, before.price AS previous_price, now.price / before.price AS growth
+FROM daily now ASOF JOIN daily before
+  ON now.postcode = before.postcode AND now.paon = before.paon AND now.saon = before.saon AND now.transfer_date > before.transfer_date
+WHERE now.arrived
+"""

@@ -67,18 +67,20 @@ def start_result_table(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    mode: str = "complete",
 ) -> StreamingQuery:
     """Write the running aggregate's full result after every micro-batch to ``path/batch_id=N``.
 
     Each folder is written only by its own micro-batch, so replaying a batch
     after a failure replaces just that batch's output. Read the current
-    result with :func:`read_result_table`.
+    result with :func:`read_result_table`. With ``mode="update"`` only changed
+    rows are written; read those with :func:`read_latest_rows`.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:
         writer = writer.queryName(name)
     return _with_trigger(writer, trigger).start()
@@ -91,6 +93,13 @@ def read_result_table(spark: SparkSession, path: str) -> DataFrame:
     return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
+def read_latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """The last row written for each ``key`` by :func:`start_result_table` in update mode."""
+    versions = spark.read.parquet(path)
+    row = F.struct(*(name for name in versions.columns if name != "batch_id"))
+    return versions.groupBy(*key).agg(F.max_by(row, "batch_id").alias("last")).select("last.*")
+
+
 def start_console(df: DataFrame, trigger: dict | None = None, truncate: bool = False) -> StreamingQuery:
     """Print each micro-batch as it arrives, for watching a feed."""
     writer = df.writeStream.format("console").outputMode("append").option("truncate", str(truncate).lower())
