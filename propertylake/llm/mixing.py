@@ -80,6 +80,6 @@ def mix(docs: DataFrame, size: Column, weights: list[float], share: float, sourc
     return with_added(taken, "row", {**added, "copies": copies.cast("int")})
 
 
-def take_copies(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """The mix itself: ``columns`` of every document, once per copy."""
-    return mixed.select(*columns, F.explode(F.array_repeat(F.lit(True), F.col("copies"))).alias("copy")).drop("copy")
+def take_copies(mixed: DataFrame, row: str) -> DataFrame:
+    """The mix itself: the fields of struct column ``row``, once per copy."""
+    return mixed.select(row, F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select(f"{row}.*")

@@ -60,28 +60,46 @@ def _range_of(hashed: Column, ranges: Column | int) -> Column:
     return F.shiftright(F.shiftrightunsigned(hashed, 33) * ranges, 31)
 
 
+def _part_sizes(rows: DataFrame) -> dict[int, int]:
+    return {row["part"]: row["count"] for row in rows.groupBy("part").count().collect()}
+
+
+def _spread_copies(rows: DataFrame, full: list[int], parts: int) -> DataFrame:
+    """``rows`` with those of the parts ``full`` dealt anew, each copy of a row by its own number."""
+    copies = rows.where(F.col("part").isin(full)).groupBy("row", "draw").agg(F.count("*").alias("n"))
+    numbered = copies.select("row", "draw", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
+    numbered = numbered.select("row", F.xxhash64("draw", "copy").alias("draw"))
+    return rows.where(~F.col("part").isin(full)).unionByName(numbered.withColumn("part", _range_of(F.col("draw"), parts)))
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard); they replace columns of those names.
 
-    The random orders come from hashes of whole rows, so a task that runs
-    again deals its rows out as before, and reruns agree. Rows equal in every
-    column are interchangeable. Nulls are values like any other; an empty
-    table stays empty.
+    Parts come from hashes of whole rows, so a task that runs again deals its
+    rows out as before, and reruns agree. Rows equal in every column are
+    interchangeable; they go their own ways from their part on, and a part that
+    they overfill is spread over all parts. Nulls are values like any other; an
+    empty table stays empty.
     """
     total = docs.count()
     parts = max(1, -(-total // rows_per_part))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *(F.col(f"`{name}`") for name in docs.columns)).alias("draw"))
     rows = rows.withColumn("part", _range_of(F.col("draw"), parts))
-    sizes = {row["part"]: row["count"] for row in rows.groupBy("part").count().collect()}
+    sizes = _part_sizes(rows)
+    if full := [part for part, size in sizes.items() if size > 2 * rows_per_part]:
+        rows = _spread_copies(rows, full, parts)
+        sizes = _part_sizes(rows)
     matrix = [{"part": part, "ends": ends} for part, ends in communication_matrix(sizes, shards, seed).items()]
     sends = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(matrix)), "array<struct<part: bigint, ends: array<bigint>>>")))
 
-    rank = F.row_number().over(Window.partitionBy("part").orderBy("draw"))
-    ranked = rows.join(sends, "part").withColumn("rank", rank)
+    # Equal rows have equal draws, but never equal places; the order that counts is drawn from the place.
+    place = F.row_number().over(Window.partitionBy("part").orderBy("draw"))
+    placed = rows.withColumn("draw", F.xxhash64(F.lit(seed + 1), "part", place))
+    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy("draw"))).join(sends, "part")
     sent = ranked.select(
         "row",
         F.size(F.filter("ends", lambda end: end < F.col("rank"))).alias("shard"),
-        F.xxhash64(F.lit(seed + 1), "draw").alias("draw"),
+        F.xxhash64(F.lit(seed + 2), "draw").alias("draw"),
     ).withColumn("bin", _range_of(F.col("draw"), -(-parts // shards)))
 
     # A shard is ordered bin by bin; a bin's first slot is the number of rows in the bins before it.

@@ -54,9 +54,13 @@ def test_mix_is_the_same_again_under_other_partitions(docs):
 
 
 def test_copies_are_whole_rows(docs, empty):
-    mixed = mixing.mix(docs, queries.count_words("text"), WEIGHTS, SHARE)
-    out = mixing.take_copies(mixed, ["doc_id", "text"])
-    assert Counter(row.doc_id for row in out.collect()) == Counter({row.doc_id: row.copies for row in mixed.collect() if row.copies})
+    """Columns that bear the mix's own names come through unchanged."""
+    rows = docs.withColumns({"copy": F.lit("old"), "target": F.lit("old"), "size": F.lit("old")})
+    wrapped = rows.select(F.struct("*").alias("row"), "source", queries.count_words("text").alias("words"))
+    mixed = mixing.mix(wrapped, F.col("words"), WEIGHTS, SHARE)
+    out = mixing.take_copies(mixed, "row")
+    assert out.columns == rows.columns and {(row.copy, row.target, row.size) for row in out.collect()} == {("old",) * 3}
+    assert Counter(row.doc_id for row in out.collect()) == Counter({row.row.doc_id: row.copies for row in mixed.collect() if row.copies})
     assert mixing.mix(empty, queries.count_words("text"), WEIGHTS, SHARE).count() == 0
 
 
@@ -88,6 +92,25 @@ def test_shards_are_uniform(spark):
     assert ((seen - 25 / 4) ** 2 / (25 / 4)).sum() < 200  # chi-square, about 120 expected
 
 
+def test_copies_part_ways(spark):
+    """Two equal rows meet in a shard about as often as chance has it, and not side by side."""
+    rows = spark.range(4000).unionByName(spark.range(4000))
+    places = defaultdict(list)
+    for row in sharding.shuffle_into_shards(rows, 8, rows_per_part=1000).collect():
+        places[row.id].append((row.shard, row.slot))
+    together = [abs(one[1] - other[1]) for one, other in places.values() if one[0] == other[0]]
+    assert 400 < len(together) < 600 and sum(gap == 1 for gap in together) < 10
+
+
+def test_very_many_equal_rows_are_spread_over_parts(spark):
+    rows = spark.range(3000).select((F.col("id") * (F.col("id") % 3)).alias("id"))
+    placed = sharding.shuffle_into_shards(rows, 4, rows_per_part=100)
+    found = placed.collect()
+    assert Counter(row.id for row in found) == Counter(row.id for row in rows.collect())
+    assert Counter(row.shard for row in found) == dict.fromkeys(range(4), 750)
+    assert all(200 < n < 300 for n in Counter(row.shard for row in found if row.id == 0).values())
+
+
 def test_drawn_counts_follow_the_hypergeometric_law():
     rng = np.random.default_rng(0)
     drawn = np.array([sharding.hypergeometric(30, 50, 20, rng) for _ in range(20_000)])
