@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter by quality, drop near duplicates and benchmark passages, mix, shuffle.
 
 Each stage takes the session, the documents its predecessor kept and the
-folder of the input tables. :func:`run` writes every stage's result to the
+folder of the input tables. Null texts count as empty ones, repeated rows are
+documents of their own until near duplicates go, and an empty table stays empty. :func:`run` writes every stage's result to the
 shared folder before the next one reads it, so a lost executor never costs
 more than one stage.
 """
@@ -34,8 +35,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix of sources: a document stands once for each copy taken, or not at all."""
-    mixed = mixing.mix(docs, queries.count_words("text"), queries.MIX_WEIGHTS, queries.MIX_SHARE)
-    return mixing.take_copies(mixed, docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "source", queries.count_words("text").alias("words"))
+    return mixing.take_copies(mixing.mix(rows, F.col("words"), queries.MIX_WEIGHTS, queries.MIX_SHARE), "row")
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
