@@ -50,6 +50,9 @@ JOBS = {
     "price_density_map": market.run_price_density_map,
     "suggest_counties": market.run_suggest_counties,
     "update_reports_by_month": monthly_reports.run_update_reports_by_month,
+    "sale_feed": stream_jobs.run_sale_feed,
+    "hourly_feed_report": stream_jobs.run_hourly_feed_report,
+    "price_model_on_means": modelling.run_price_model_on_means,
     "stream_resale_notices": stream_jobs.run_stream_resale_notices,
     "unmapped_code_values": batch.run_unmapped_code_values,
     "invalid_transfer_dates": batch.run_invalid_transfer_dates,

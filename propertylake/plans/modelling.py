@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from propertylake.models import flights as flight_models
 from propertylake.models import price as price_models
 from propertylake.models.evaluation import exact_auc, label_counts, regression_metrics
+from propertylake.models.means import PriceMeansModel, fit_means_model
 from propertylake.models.storage import save_model
 from propertylake.operators.indexing import frequency_index, with_width
 from propertylake.operators.splits import keyed_split, labelled_random_split, random_split
@@ -94,6 +95,16 @@ def run_score_transactions(spark: SparkSession, folder: str, model_path: str | N
     return price_models.score(model, clean_sales(spark, folder, keep_id=True))
 
 
+def run_price_model_on_means(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Price and prediction of the keyed test side by the model on category means, stored at ``model_path`` or trained now."""
+    train, test = keyed_sides(spark, folder)
+    if not model_path:
+        model_path = f"{run_dir(spark, 'price_means_model')}/model"
+        fit_means_model(train).save(model_path)
+    model = PriceMeansModel.load(spark, model_path)
+    return model.predict(test).select("transaction_id", "price", "prediction")
+
+
 def run_price_model_random_split(spark: SparkSession, folder: str) -> DataFrame:
     """The project's own run: index all priced rows, split randomly, fit, store the regressor, measure."""
     rows = priced_sales(spark, folder)

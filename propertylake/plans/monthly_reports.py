@@ -16,12 +16,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propertylake.functions.codes import age_label, tenure_label
-from propertylake.functions.values import ratio
 from propertylake.operators.clean import clean_transactions
+from propertylake.operators.report_totals import SALE_FIELDS, TOTALS_SCHEMA, added_totals, line_totals, report_lines
 from propertylake.operators.reports import with_year
 from propertylake.operators.updates import version_order
 from propertylake.plans.batch import clean_sales, write_table
@@ -30,10 +29,9 @@ from propertylake.sources.tables import read_table
 
 # The state before the first file stands under this month.
 START = date(1900, 1, 1)
-YEARS = 10
-_SALE = "transaction_id string, price bigint, year int, tenure int, new_build int, county string"
+_SALE = f"transaction_id string, {SALE_FIELDS}"
 _CHANGES = f"{_SALE}, version struct<changed: boolean, file_month: date, row_no: bigint>, file_month date"
-_TOTALS = "report string, label string, sales bigint, priced bigint, total decimal(38,0), file_month date"
+_TOTALS = f"{TOTALS_SCHEMA}, file_month date"
 _FIELDS = [field.split()[0] for field in _SALE.split(", ")]
 
 
@@ -41,27 +39,6 @@ def _write_month(table: DataFrame, path: str, month: date) -> None:
     write_table(table, f"{path}/file_month={month}", mode="overwrite")
 
 
-def line_totals(sales: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """Sales, priced sales and their total for every report line; ``sign`` -1 takes sales away."""
-    labels = [
-        ("yearly", F.col("year").cast("string")),
-        ("category", tenure_label(F.col("tenure"))),
-        ("category", age_label(F.col("new_build"))),
-        ("county", F.col("county")),
-    ]
-    lines = F.array(*(F.struct(F.lit(report).alias("report"), label.alias("label")) for report, label in labels))
-    signed = F.lit(sign) if isinstance(sign, int) else sign
-    rows = sales.select("price", signed.alias("sign"), F.inline(lines)).where("label is not null")
-    priced = F.when(F.col("price").isNotNull(), F.col("sign")).otherwise(0)
-    total = F.coalesce(F.col("price").cast("decimal(20,0)") * F.col("sign"), F.lit(0))
-    return _added(rows.select("report", "label", F.col("sign").alias("sales"), priced.alias("priced"), total.alias("total")))
-
-
-def _added(totals: DataFrame) -> DataFrame:
-    sums = [F.sum("sales").alias("sales"), F.sum("priced").alias("priced"), F.sum("total").cast("decimal(38,0)").alias("total")]
-    return totals.groupBy("report", "label").agg(*sums)
-
-
 def create_store(clean: DataFrame, store: str) -> None:
     """Start a store at ``store`` from the clean sales with their id."""
     spark = clean.sparkSession
@@ -85,19 +62,12 @@ def apply_month(spark: SparkSession, store: str, month: date, rows: DataFrame) -
     before = spark.read.schema(_TOTALS).parquet(f"{store}/totals").where(F.col("file_month") < month)
     before = before.where(F.col("file_month") == before.agg(F.max("file_month")).first()[0]).drop("file_month")
     parts = [before, line_totals(newer.select("new.*")), line_totals(newer.where("old is not null").select("old.*"), -1), line_totals(first, -1)]
-    _write_month(_added(parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])), f"{store}/totals", month)
+    _write_month(added_totals(parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])), f"{store}/totals", month)
 
 
 def dashboard_lines(spark: SparkSession, store: str) -> DataFrame:
-    """The dashboard after each month applied; labels without a sale are not listed."""
-    totals = spark.read.schema(_TOTALS).parquet(f"{store}/totals").where((F.col("file_month") > START) & (F.col("sales") > 0))
-    newest = F.row_number().over(Window.partitionBy("file_month", "report").orderBy(F.col("label").try_cast("int").desc()))
-    shown = totals.withColumn("place", newest).where((F.col("report") != "yearly") | (F.col("place") <= YEARS))
-    count = F.when(F.col("report") == "category", F.col("sales")).otherwise(F.col("priced"))
-    total = F.when(F.col("priced") > 0, F.col("total"))
-    return shown.select(
-        "file_month", "report", "label", count.alias("transactions"), total.try_cast("bigint").alias("total_value"), ratio(total, count).alias("avg_value")
-    )
+    """The dashboard after each month applied."""
+    return report_lines(spark.read.schema(_TOTALS).parquet(f"{store}/totals").where(F.col("file_month") > START), ["file_month"])
 
 
 def run_update_reports_by_month(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

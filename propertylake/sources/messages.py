@@ -61,10 +61,15 @@ def parsed_objects(text: Column, source: Column, schema: T.ArrayType | str) -> C
     return F.when(F.is_valid_utf8(text) & is_one_value(text), F.from_json(source, schema, options))
 
 
+def parsed_records(value: Column) -> Column:
+    """Like :func:`decoded_records` but with one field only, for counting and checking records."""
+    text = message_text(value)
+    return parsed_objects(text, text, "array<struct<price: string>>")
+
+
 def is_undecodable(value: Column) -> Column:
     """Whether a message is rejected, found without reading its fields."""
-    text = message_text(value)
-    return is_rejected(parsed_objects(text, text, "array<struct<price: string>>"))
+    return is_rejected(parsed_records(value))
 
 
 def is_rejected(records: Column) -> Column:

@@ -6,7 +6,7 @@ turns empty text into NULL and then states the result.
 """
 
 from propertylake.plans.batch_sql import CLEAN_TRANSACTIONS_WITH_ID_SQL, clean_sql
-from propertylake.plans.exchange_sql import DECODE_SALE_MESSAGES_SQL
+from propertylake.plans.exchange_sql import DECODE_SALE_MESSAGES_SQL, REJECT_SALE_MESSAGES_SQL
 
 _RAW = [
     "transaction_id", "price", "transfer_date", "postcode", "property_type", "new_build", "tenure", "paon",
@@ -87,3 +87,30 @@ FROM daily now ASOF JOIN daily before
   ON now.postcode = before.postcode AND now.paon = before.paon AND now.saon = before.saon AND now.transfer_date > before.transfer_date
 WHERE now.arrived
 """
+
+# The dashboard's lines over all decoded records.
+SALE_FEED_SQL = f"""{_CLEAN}
+SELECT * FROM (
+  SELECT 'yearly' AS report, CAST(year AS VARCHAR) AS label, COUNT(price) AS transactions, CAST(SUM(price) AS BIGINT) AS total_value,
+         CAST(SUM(price) AS DOUBLE) / NULLIF(COUNT(price), 0) AS avg_value
+  FROM dated WHERE year IS NOT NULL GROUP BY year ORDER BY year DESC LIMIT 10
+)
+UNION ALL
+SELECT 'category', type, transactions, total_value, avg_value FROM ({STREAM_CATEGORY_REPORT_SQL})
+UNION ALL
+SELECT 'county', county, COUNT(price), CAST(SUM(price) AS BIGINT), CAST(SUM(price) AS DOUBLE) / NULLIF(COUNT(price), 0) FROM clean GROUP BY county
+"""
+
+# Messages by hour, those over a day behind their partition counted apart.
+HOURLY_FEED_REPORT_SQL = f"""
+WITH ordered AS (
+  SELECT *, MAX("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM sale_messages
+), decoded AS (SELECT "partition", "offset", COUNT(*) AS records FROM ({DECODE_SALE_MESSAGES_SQL}) GROUP BY ALL
+), rejected AS (SELECT "partition", "offset", 1 AS rejected FROM ({REJECT_SALE_MESSAGES_SQL}))
+SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour,
+       COUNT(*) FILTER (WHERE newest IS NULL OR "timestamp" >= newest - INTERVAL 24 HOUR) AS messages,
+       COUNT(*) FILTER (WHERE "timestamp" < newest - INTERVAL 24 HOUR) AS late,
+       CAST(COALESCE(SUM(records), 0) AS BIGINT) AS records, CAST(COALESCE(SUM(rejected), 0) AS BIGINT) AS rejected
+FROM ordered LEFT JOIN decoded USING ("partition", "offset") LEFT JOIN rejected USING ("partition", "offset") GROUP BY 1
+"""
