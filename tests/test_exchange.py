@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from propertylake.plans import exchange, exchange_sql
 from propertylake.schema import FLIGHT_SCHEMA, RAW_SCHEMA
 from propertylake.sources import messages, search
-from propertylake.sources.csv_files import OWN_LINES, read_flight_csv, read_raw, write_csv, write_flight_csv
+from propertylake.sources.csv_files import OWN_LINES, read_csv, read_flight_csv, read_raw, splittable_files, write_csv, write_flight_csv
 from propertylake.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root, duck_rows, rows_of
 
@@ -299,3 +299,23 @@ def test_rejection_reason_of_each_edge_message(spark):
     for i, (value, _, rejected) in enumerate(EDGE_MESSAGES):
         expected = _python_reason(value) if rejected else None
         assert got[i] == expected, (value, got[i])
+
+
+def test_large_files_are_split_where_records_are_lines(spark, scratch):
+    header = ",".join(RAW_SCHEMA.names)
+    plain = [f'{i},{i},,"a ""b"", {i}"' + "," * 12 for i in range(3000)]
+    broken = [f'b{i},{i},,"a\nb"' + "," * 12 for i in range(3000)]
+    # The space needs another spelling in a file's address.
+    for name, lines in (("plain one.csv", plain), ("broken.csv", broken), ("small.csv", plain[:5])):
+        pathlib.Path(scratch, name).write_text("\n".join([header, *lines]) + "\n")
+    whole = read_raw(spark, scratch, header=True, multiLine="true")
+    share = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        split, others = splittable_files(spark, scratch)
+        assert [pathlib.Path(path).name for path in split] == ["plain one.csv"] and len(others) == 2
+        for found in (read_raw(spark, scratch, header=True), read_csv(spark, scratch), read_csv(spark, scratch, infer=True, text_columns=RAW_SCHEMA.names)):
+            assert found.rdd.getNumPartitions() > 5
+            assert rows_of(found) == rows_of(whole)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", share)
