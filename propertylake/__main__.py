@@ -78,6 +78,7 @@ JOBS = {
     "stream_county_averages": stream_jobs.run_stream_county_averages,
     "stream_category_report": stream_jobs.run_stream_category_report,
     "stream_search_documents": stream_jobs.run_stream_search_documents,
+    "stream_search_index": stream_jobs.run_stream_search_index,
     "stream_score_transactions": stream_jobs.run_stream_score_transactions,
     "category_frequency_index": modelling.run_category_frequency_index,
     "price_feature_vectors": modelling.run_price_feature_vectors,
@@ -104,7 +105,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("input", help="folder holding the input Parquet tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing")
-    parser.add_argument("--server", help="address of the search server, for load_search_index")
+    parser.add_argument("--server", help="address of the search server, for jobs that load its index")
     parser.add_argument("--model", help="path of a stored model, for jobs that evaluate or score")
     args = parser.parse_args(argv)
 
