@@ -1,131 +1,245 @@
-"""Scores of whole texts: plain word frequencies, and frequencies smoothed towards a suffix tree.
-
-What a text has said so far counts too: names and phrases come back within a
-text far more often than their share of the corpus tells.
-
-The vocabulary grows with the corpus, so no task holds all of it. Documents
-are dealt into blocks of bounded size, and each block gets the counts of just
-the words it holds.
+"""Scores of whole texts: plain word frequencies, and a suffix tree over words.
+
+The tree's contexts are the one or two words before a token. A context is
+kept if what followed it differs from what followed its own suffix, and every
+token is scored from the longest kept context before it, smoothed towards the
+shorter ones. Below the words lies the tree over letters, which tells apart
+words that no learned text holds.
+
+The tree grows with the corpus, so no task holds all of it. Documents are
+dealt into blocks of bounded size. Each block numbers its words and runs of
+words by hashes and sends its counts to the tasks that add them up; those
+answer with the sums that the block could not know by itself.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propertylake.llm.suffix_tree import SuffixTree
-from propertylake.llm.text import lower_spaced_words
+from propertylake.llm.text import lower_spaced_words, with_added
 from propertylake.session import run_dir
 
-BLOCK_ROWS = 5000
-# Texts of a block that are scored at once.
-SCORED_ROWS = 500
+BLOCK_BYTES = 12_000_000
 SMOOTHING = 0.1
-# Stands for a text's end among the words, none of which is empty.
+# Stands for a text's end among the words, none of which is empty. It also stands before the first word.
 END = b""
-# Words of a text after which its own frequencies count as much as the corpus's, and the same for what followed one word.
-TEXT_WEIGHT, PAIR_WEIGHT = 3000, 30
-
-
-def _words_of_block(key: tuple, rows: pa.Table) -> pa.Table:
-    learned: Counter[bytes] = Counter()
-    others: set[bytes] = set()
-    for text, learn in zip(rows["text"], rows["learn"], strict=True):
-        words = [*lower_spaced_words(text.as_py()), END]
-        if learn.as_py():
-            learned.update(words)
-        else:
-            others.update(words)
-    learned.update(dict.fromkeys(others - learned.keys(), 0))
-    block = pa.array(np.full(len(learned), key[0].as_py()), pa.int64())
-    return pa.table({"block": block, "word": pa.array(learned.keys(), pa.binary()), "n": pa.array(learned.values(), pa.int64())})
-
-
-def _earlier(keys: np.ndarray) -> np.ndarray:
-    """How often each key stands before its place."""
+# For contexts of one word, then of two: the pseudo-counts with which each takes over its suffix's distribution.
+PRIORS = (500.0, 5.0)
+# Gains are added up as whole numbers of this part, so that sums do not depend on their order.
+GAIN_UNIT = 1e-3
+SENT = "bucket long, block long, sums binary"
+ANSWERED = "block long, sums binary, tokens long, words long"
+
+
+def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Numbers of runs of words. Their low 16 bits are 0, which saves room when they are sent; single words are odd."""
+    number = before * np.uint64(0x9E3779B97F4A7C15) + word
+    number = (number ^ (number >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (number ^ (number >> np.uint64(32))) & np.uint64(0xFFFFFFFFFFFF0000)
+
+
+class Tokens:
+    """The tokens of some texts, one after the other, with the run of words that ends at each."""
+
+    def __init__(self, texts: list[str | None]):
+        place: dict[bytes, int] = {END: 0}
+        found = []
+        for text in texts:
+            words = [*lower_spaced_words(text), END]
+            found.append(np.fromiter((place.setdefault(word, len(place)) for word in words), np.int64, len(words)))
+        self.lengths = np.array([len(words) for words in found], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        number = np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place)) | np.uint64(1)
+        # The runs of one, two and three words that end at each token, and the contexts: the runs before it.
+        self.runs = [number[np.concatenate(found or [np.zeros(0, np.int64)])]]
+        self.contexts = []
+        for words in range(len(PRIORS)):
+            before = np.roll(self.runs[-1], 1)
+            # No two words stand before a first word; 0 numbers no run.
+            before[self.starts] = 0 if words else number[0]
+            self.contexts.append(before)
+            self.runs.append(_joined(before, self.runs[0]))
+
+
+def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's whole-numbered values."""
     order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    earlier = np.empty(len(keys), np.int64)
-    earlier[order] = np.arange(len(keys)) - np.repeat(first, np.diff(first, append=len(keys)))
-    return earlier
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0]
 
 
-def recalled(words: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Log chances of a text's numbered words, given what stands before them: how often each came, then how often after the same word.
+def pack(keys: np.ndarray, sums: np.ndarray) -> bytes:
+    """Keys in order with their sums, first bytes first and so on: like bytes lie together and compress well."""
+    return np.stack([keys.view(np.int64), sums], axis=1).view(np.uint8).T.tobytes()
 
-    ``chance`` has their natural logarithms without the text. The last word
-    is the text's end and also stands before the first.
-    """
-    before = np.roll(words, 1)
-    alone = _earlier(words), np.arange(len(words)), TEXT_WEIGHT
-    paired = _earlier(before * (words.max() + 1) + words), _earlier(before), PAIR_WEIGHT
-    for found, asked, weight in (alone, paired):
-        with np.errstate(divide="ignore"):
-            chance = np.logaddexp(np.log(found), np.log(weight) + chance) - np.log(asked + weight)
-    return chance
+
+def unpack(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    rows = [np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(16, -1).T).view(np.int64) for part in parts]
+    both = np.concatenate([np.zeros((0, 2), np.int64), *rows])
+    return both[:, 0].copy().view(np.uint64), both[:, 1].copy()
+
+
+def _sent(block: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
+    """A block's sums, cut by key into the buckets in which those of all blocks meet."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    packed = [pack(keys[a:b], sums[a:b]) for a, b in zip(cuts, [*cuts[1:], len(keys)], strict=True)]
+    return pa.table({"bucket": pa.array(bucket[cuts]), "block": pa.array([block] * len(cuts), pa.int64()), "sums": pa.array(packed, pa.binary())})
+
+
+def _answers(sent: pa.Table) -> pa.Table:
+    """The sums over all blocks, to each block that asked and has another sum; block -1 gets the size of the corpus."""
+    parts = [unpack([part]) for part in sent["sums"].to_pylist()]
+    keys, sums = add_up(*(np.concatenate(both) for both in zip(*parts, strict=True)))
+    packed = []
+    for asked, own in parts:
+        total = sums[np.searchsorted(keys, asked)]
+        packed.append(pack(asked[total != own], total[total != own]))
+    known = sums[(keys & np.uint64(1) == 1) & (sums > 0)]
+    none = [None] * len(parts)
+    return pa.table({
+        "block": pa.array([*sent["block"].to_pylist(), -1], pa.int64()),
+        "sums": pa.array([*packed, b""], pa.binary()),
+        "tokens": pa.array([*none, int(known.sum())], pa.int64()),
+        "words": pa.array([*none, len(known)], pa.int64()),
+    })
+
+
+def _totals(keys: np.ndarray, own: np.ndarray, answers: list[bytes]) -> Callable[[np.ndarray], np.ndarray]:
+    """Looks up sums over all blocks: the answered ones, else the block's own."""
+    keys, sums = add_up(keys, own)
+    asked, total = unpack(answers)
+    sums[np.searchsorted(keys, asked)] = total
+    return lambda wanted: sums[np.searchsorted(keys, wanted)]
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, key: str = "doc_id", text: str = "text", learn: str = "learn") -> DataFrame:
+def _learned(rows: pa.Table, tokens: Tokens) -> np.ndarray:
+    return np.repeat(rows["learn"].to_numpy(), tokens.lengths).astype(np.int64)
+
+
+def _counted(rows: pa.Table, buckets: int) -> pa.Table:
+    tokens = Tokens(rows["text"].to_pylist())
+    keys, counts = add_up(np.concatenate(tokens.runs), np.tile(_learned(rows, tokens), len(tokens.runs)))
+    return _sent(rows["block"][0].as_py(), keys, counts, buckets)
+
+
+def _counts(tokens: Tokens, learned: np.ndarray, answers: list[bytes]) -> list[np.ndarray]:
+    """How often the learned texts of all blocks hold each token's runs."""
+    total = _totals(np.concatenate(tokens.runs), np.tile(learned, len(tokens.runs)), answers)
+    return [total(run) for run in tokens.runs]
+
+
+def _followed(tokens: Tokens, counts: list[np.ndarray]) -> list[np.ndarray]:
+    """How often each context of each token was followed by any token; 0 for two words where a text has only begun."""
+    followed = [np.roll(count, 1) for count in counts[:-1]]
+    for words, count in enumerate(followed):
+        # The last token is an end, and each end also stands before a first word.
+        count[tokens.starts] = 0 if words else counts[0][-1]
+    return followed
+
+
+def _gains(tokens: Tokens, learned: np.ndarray, counts: list[np.ndarray], total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per context, how much likelier it makes the learned tokens after it than its suffix does, each token judged as if it were not learned."""
+    chance = np.maximum(counts[0], 1) / max(total, 1)
+    keys, gains = [], []
+    for context, seen, before, prior in zip(tokens.contexts, counts[1:], _followed(tokens, counts), PRIORS, strict=True):
+        gain = np.log((np.maximum(seen - 1, 0) / chance + prior) / (np.maximum(before - 1, 0) + prior))
+        keys.append(context[before > 1])
+        gains.append((np.rint(gain / GAIN_UNIT).astype(np.int64) * learned)[before > 1])
+        chance = np.where(before > 0, (seen + prior * chance) / (before + prior), chance)
+    return np.concatenate(keys), np.concatenate(gains)
+
+
+def _log_sum(count: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(count), logs)
+
+
+def _weighed(rows: pa.Table, answers: pa.Table, buckets: int, total: int) -> pa.Table:
+    tokens = Tokens(rows["text"].to_pylist())
+    learned = _learned(rows, tokens)
+    counts = _counts(tokens, learned, answers["sums"].to_pylist())
+    return _sent(rows["block"][0].as_py(), *add_up(*_gains(tokens, learned, counts, total)), buckets)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", learn: str = "learn") -> DataFrame:
     """``docs`` without ``text`` and ``learn``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Tokens are a text's lower-cased words and its end. Counts come from rows
     where ``learn`` is true. ``base_score`` adds up log10 of each token's
     smoothed share; ``n_known`` counts the tokens seen in learning. ``score``
-    is the text's log10 probability when each token's count is smoothed
-    towards the chance that ``tree`` gives it, with as much weight as there
-    are distinct words; so unseen words are told apart by their spelling.
-    Words and pairs of words that the text has used before are likelier.
-    Null texts count as empty. Repeated and null keys are rows like any other.
+    is the text's log10 probability by the suffix tree over words, whose root
+    smooths each word's count towards the chance that ``tree`` gives its
+    letters, with as much weight as there are distinct words.
+
+    Null texts count as empty. Repeated rows are rows like any other. Added
+    columns replace those of the same name. An empty table gives an empty one.
     """
     spark = docs.sparkSession
-    blocks = max(1, -(-docs.count() // BLOCK_ROWS))
-    block = F.pmod(F.xxhash64(key, F.length(text)), F.lit(blocks)).cast("long")
-    kept = [name for name in docs.columns if name not in (text, learn)]
-    dealt = docs.select(*kept, F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), block.alias("block"))
-
-    words = dealt.select("block", "text", "learn").groupBy("block").applyInArrow(_words_of_block, "block long, word binary, n long")
-    same = Window.partitionBy("word")
-    counts = words.select("block", "word", F.sum("n").over(same).alias("n"), (F.min("block").over(same) == F.col("block")).alias("first"))
-    # Kept as a table: the totals and the scores both read it.
-    path = run_dir(spark, "word_counts")
-    counts.write.parquet(path)
-    counts = spark.read.parquet(path)
-    total, distinct = counts.where("first and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    blocks = int(size // BLOCK_BYTES) + 1
+    row = F.struct(*(name for name in docs.columns if name not in (text, learn)))
+    dealt = docs.select(row.alias("row"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("long"))
+    by_block = dealt.groupBy("block")
+
+    def count(rows: pa.Table) -> pa.Table:
+        return _counted(rows, blocks)
+
+    def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _weighed(rows, answers, blocks, total)
+
+    # Kept as a table: the corpus's size is needed before the gains, and both later steps read the counts.
+    path = run_dir(spark, "word_runs")
+    by_block.applyInArrow(count, SENT).groupBy("bucket").applyInArrow(_answers, ANSWERED).write.parquet(path)
+    answers = spark.read.schema(ANSWERED).parquet(path)
+    total, distinct = answers.where("block < 0").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    counted = answers.where("block >= 0").select("block", "sums", F.lit(False).alias("gains"))
+
+    weighed = by_block.cogroup(counted.groupBy("block")).applyInArrow(weigh, SENT)
+    gains = weighed.groupBy("bucket").applyInArrow(_answers, ANSWERED).where("block >= 0").select("block", "sums", F.lit(True).alias("gains"))
     norm = np.log10(total + SMOOTHING * (distinct + 1))
     shipped = spark.sparkContext.broadcast(tree)
 
-    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        place = {word: i for i, word in enumerate(known["word"].to_pylist())}
-        count = known["n"].to_numpy()
-        share = np.log10(count + SMOOTHING) - norm
-        with np.errstate(divide="ignore"):
-            seen_often = np.log(count)
-        found = []
-        for start in range(0, len(rows), SCORED_ROWS):
-            texts = rows["text"].slice(start, SCORED_ROWS).to_pylist()
-            spelled = np.log(distinct + 1) + np.log(10) * shipped.value.score_tokens(texts)
-            done = 0
-            for text in texts:
-                at = np.fromiter(map(place.__getitem__, [*lower_spaced_words(text), END]), np.int64)
-                chance = np.logaddexp(seen_often[at], spelled[done : done + len(at)]) - np.log(total + distinct + 1)
-                done += len(at)
-                found.append((len(at), np.count_nonzero(count[at]), share[at].sum(), recalled(at, chance).sum() / np.log(10)))
-        tokens, seen, base, scores = zip(*found, strict=True) if found else ((), (), (), ())
-        added = {
-            "n_tokens": pa.array(tokens, pa.int64()),
-            "n_known": pa.array(seen, pa.int64()),
-            "train_tokens": pa.array([total] * len(found), pa.int64()),
-            "base_score": pa.array(base, pa.float64()),
-            "score": pa.array(scores, pa.float64()),
-        }
-        return pa.table({**{name: rows[name] for name in kept}, **added})
-
-    new = [T.StructField(name, T.LongType()) for name in ("n_tokens", "n_known", "train_tokens")]
-    new += [T.StructField(name, T.DoubleType()) for name in ("base_score", "score")]
-    schema = T.StructType([*(docs.schema[name] for name in kept), *new])
-    return dealt.groupBy("block").cogroup(counts.select("block", "word", "n").groupBy("block")).applyInArrow(score, schema)
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = rows["text"].to_pylist()
+        tokens = Tokens(texts)
+        learned = _learned(rows, tokens)
+        of_gains = answers["gains"].to_numpy()
+        counts = _counts(tokens, learned, answers.filter(pa.array(~of_gains))["sums"].to_pylist())
+        keys, own = _gains(tokens, learned, counts, total)
+        gain = _totals(keys, own, answers.filter(pa.array(of_gains))["sums"].to_pylist())
+
+        # Natural logarithms: the letters of a very long word have a chance too small for a plain number.
+        spelled = np.log(distinct + 1) + np.log(10) * shipped.value.score_tokens(texts)
+        chance = _log_sum(counts[0], spelled) - np.log(total + distinct + 1)
+        for context, seen, before, prior in zip(tokens.contexts, counts[1:], _followed(tokens, counts), PRIORS, strict=True):
+            kept = np.flatnonzero(before > 1)
+            kept = kept[gain(context[kept]) > 0]
+            chance[kept] = _log_sum(seen[kept], np.log(prior) + chance[kept]) - np.log(before[kept] + prior)
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, tokens.starts)
+
+        return pa.table({
+            "row": rows["row"],
+            "n_tokens": tokens.lengths,
+            "n_known": per_text((counts[0] > 0).astype(np.int64)),
+            "train_tokens": np.full(len(texts), total, np.int64),
+            "base_score": per_text(np.log10(counts[0] + SMOOTHING) - norm),
+            "score": per_text(chance / np.log(10)),
+        })
+
+    added = {name: T.LongType() for name in ("n_tokens", "n_known", "train_tokens")} | {name: T.DoubleType() for name in ("base_score", "score")}
+    schema = T.StructType([dealt.schema["row"], *(T.StructField(name, kind) for name, kind in added.items())])
+    scored = by_block.cogroup(counted.unionByName(gains).groupBy("block")).applyInArrow(score, schema)
+    return with_added(scored, "row", {name: F.col(name) for name in added})

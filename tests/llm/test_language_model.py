@@ -45,19 +45,62 @@ def test_counts_do_not_depend_on_slices(docs, tree, monkeypatch):
     assert np.allclose(tree.score_tokens(texts), whole)
 
 
-def test_chances_given_the_text_so_far_match_plain_counts_and_add_up_to_one():
-    share, end = [0.4, 0.3, 0.2, 0.1], 3
-    text = [0, 1, 0, 1, 2, 0, 0, 1]
-
-    def chance(before, word):
-        alone = (before.count(word) + word_scores.TEXT_WEIGHT * share[word]) / (len(before) + word_scores.TEXT_WEIGHT)
-        followed = [b for a, b in zip([end, *before], before, strict=False) if a == [end, *before][-1]]
-        return (followed.count(word) + word_scores.PAIR_WEIGHT * alone) / (len(followed) + word_scores.PAIR_WEIGHT)
-
-    words = np.array([*text, end])
-    expected = [chance(text[:i], word) for i, word in enumerate(words.tolist())]
-    assert np.allclose(np.exp(word_scores.recalled(words, np.log(np.array(share))[words])), expected)
-    assert np.isclose(sum(chance(text, word) for word in range(4)), 1)
+def plain_scores(texts, learned, tree):
+    """Each text's log10 probability by counts kept in dictionaries."""
+    tokens = [[*(text or "").encode().lower().split(), None] for text in texts]
+    runs, followed = Counter(), Counter()
+
+    def places(found):
+        """Every token with its contexts, the shorter first; None stands for the void before a text."""
+        for i, word in enumerate(found):
+            yield word, [(found[i - 1] if i else None,), *([(found[i - 2] if i > 1 else None, found[i - 1])] if i else [])]
+
+    for found, learn in zip(tokens, learned, strict=True):
+        for word, contexts in places(found) if learn else ():
+            for context in [(), *contexts]:
+                runs[*context, word] += 1
+                followed[context] += 1
+    total, distinct = followed[()], sum(len(run) == 1 for run in runs)
+
+    gains = Counter()
+    for found, learn in zip(tokens, learned, strict=True):
+        for word, contexts in places(found) if learn else ():
+            chance = runs[word,] / total
+            for context, prior in zip(contexts, word_scores.PRIORS, strict=False):
+                seen, before = runs[*context, word], followed[context]
+                own = (seen - 1 + prior * chance) / (before - 1 + prior)
+                gains[context] += round(math.log(own / chance) / word_scores.GAIN_UNIT)
+                chance = (seen + prior * chance) / (before + prior)
+
+    spelled, scores = iter(10.0 ** tree.score_tokens(texts)), []
+    for found in tokens:
+        scores.append(0.0)
+        for word, contexts in places(found):
+            chance = (runs[word,] + (distinct + 1) * next(spelled)) / (total + distinct + 1)
+            for context, prior in zip(contexts, word_scores.PRIORS, strict=False):
+                if gains[context] > 0:
+                    chance = (runs[*context, word] + prior * chance) / (followed[context] + prior)
+            scores[-1] += math.log10(chance)
+    return scores
+
+
+@pytest.mark.parametrize("block_bytes", [10**9, 20_000])
+def test_scores_match_plain_counts_of_all_contexts(docs, tree, monkeypatch, block_bytes):
+    """However many blocks share the work. The columns bear names that the scores use themselves."""
+    monkeypatch.setattr(word_scores, "BLOCK_BYTES", block_bytes)
+    rows = docs.selectExpr("doc_id as block", "text", "doc_id % 4 != 0 as learn", "source as row", "1 as score")
+    got = {row.block: row.score for row in word_scores.score_texts(rows, tree).collect()}
+    asked = rows.collect()
+    expected = plain_scores([row.text for row in asked], [row.learn for row in asked], tree)
+    assert np.allclose([got[row.block] for row in asked], expected, rtol=1e-6)
+
+
+def test_packed_sums_come_back():
+    keys, sums = word_scores.add_up(np.array([7, 2**63 + 5, 7, 1], np.uint64), np.array([2, -4, 3, 0]))
+    assert keys.tolist() == [1, 7, 2**63 + 5] and sums.tolist() == [0, 5, -4]
+    again = word_scores.unpack([word_scores.pack(keys[:1], sums[:1]), b"", word_scores.pack(keys[1:], sums[1:])])
+    assert again[0].tolist() == keys.tolist() and again[1].tolist() == sums.tolist()
+    assert [len(part) for part in word_scores.add_up(keys[:0], sums[:0])] == [0, 0]
 
 
 def check_scores(frame, tree):
@@ -76,7 +119,7 @@ def check_scores(frame, tree):
 
 def test_word_frequencies_match_plain_counts(docs, repeated, empty, tree, monkeypatch):
     check_scores(docs, tree)
-    monkeypatch.setattr(word_scores, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(word_scores, "BLOCK_BYTES", 20_000)
     check_scores(repeated, tree)
     assert word_scores.score_texts(empty.selectExpr("doc_id", "text", "true as learn"), tree).count() == 0
 
@@ -87,5 +130,20 @@ def test_held_out_texts_are_likelier_than_their_letters_in_another_order(spark):
     texts = [row.text.lower() for row in documents.where("doc_id % 10 = 0").collect()]
     backwards = [" ".join(word[::-1] for word in text.split()) for text in texts]
     assert tree.score_tokens(texts).sum() > 0.9 * tree.score_tokens(backwards).sum()
-    rows = queries.run_language_scores(spark, f"{data_root()}/sf0.01").where("held_out and n_known = n_tokens").collect()
-    assert rows and all(row.score < 0 for row in rows)
+    rows = queries.run_language_scores(spark, f"{data_root()}/sf0.01").where("held_out").collect()
+    assert all(row.score < 0 for row in rows)
+    # Closer than word frequencies, though these give every unseen word the same share.
+    assert sum(row.score for row in rows) > 0.9 * sum(row.base_score for row in rows)
+
+
+def test_word_order_counts(spark):
+    """Held-out texts are clearly likelier than the same words shuffled."""
+    documents = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet").select("doc_id", "text")
+    learned = documents.where("doc_id % 10 != 0")
+    shuffled = "concat_ws(' ', shuffle(split(trim(text), '[ \\\\t\\\\n]+'), 7)) as text"
+    asked = documents.where("doc_id % 10 = 0").selectExpr("'as written' as kind", "text")
+    asked = asked.union(asked.selectExpr("'shuffled' as kind", shuffled))
+    rows = learned.selectExpr("'learned' as kind", "text", "true as learn").union(asked.selectExpr("*", "false as learn"))
+    scored = word_scores.score_texts(rows, suffix_tree.fit_suffix_tree(learned)).groupBy("kind").sum("score").collect()
+    total = dict(map(tuple, scored))
+    assert total["as written"] > 0.9 * total["shuffled"]
