@@ -9,13 +9,11 @@ words that no learned text holds.
 The tree grows with the corpus, so no task holds all of it. Documents are
 dealt into blocks of bounded size. Each block numbers its words and runs of
 words by hashes and sends its counts to the tasks that add them up; those
-answer with the sums that the block could not know by itself.
+answer with the sums in the same order, so that no hash is sent back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,18 +23,19 @@ from pyspark.sql import types as T
 
 from propertylake.llm.suffix_tree import SuffixTree
 from propertylake.llm.text import lower_spaced_words, with_added
-from propertylake.session import run_dir
 
 BLOCK_BYTES = 12_000_000
 SMOOTHING = 0.1
 # Stands for a text's end among the words, none of which is empty. It also stands before the first word.
 END = b""
-# For contexts of one word, then of two: the pseudo-counts with which each takes over its suffix's distribution.
-PRIORS = (500.0, 5.0)
+# For contexts of one word, and of two and more if given: the pseudo-counts with which each takes over its suffix's distribution.
+PRIORS = (300.0,)
+# How much the letters' chances count beside the corpus's words.
+SPELLED_SHARE = 0.1
 # Gains are added up as whole numbers of this part, so that sums do not depend on their order.
 GAIN_UNIT = 1e-3
 SENT = "bucket long, block long, sums binary"
-ANSWERED = "block long, sums binary, tokens long, words long"
+ANSWERED = "block long, bucket long, sums binary, words long"
 
 
 def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -49,7 +48,7 @@ def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 class Tokens:
     """The tokens of some texts, one after the other, with the run of words that ends at each."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], longest: int):
         place: dict[bytes, int] = {END: 0}
         found = []
         for text in texts:
@@ -58,10 +57,10 @@ class Tokens:
         self.lengths = np.array([len(words) for words in found], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         number = np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place)) | np.uint64(1)
-        # The runs of one, two and three words that end at each token, and the contexts: the runs before it.
+        # The runs of one word, two and so on that end at each token, and the contexts of up to ``longest`` words: the runs before it.
         self.runs = [number[np.concatenate(found or [np.zeros(0, np.int64)])]]
         self.contexts = []
-        for words in range(len(PRIORS)):
+        for words in range(longest):
             before = np.roll(self.runs[-1], 1)
             # No two words stand before a first word; 0 numbers no run.
             before[self.starts] = 0 if words else number[0]
@@ -69,23 +68,25 @@ class Tokens:
             self.runs.append(_joined(before, self.runs[0]))
 
 
-def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of each one's whole-numbered values."""
-    order = np.argsort(keys, kind="stable")
+def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the sum of each one's whole-numbered values, and the place of every given key among them."""
+    order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0]
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    first = np.flatnonzero(new)
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0], place
 
 
-def pack(keys: np.ndarray, sums: np.ndarray) -> bytes:
-    """Keys in order with their sums, first bytes first and so on: like bytes lie together and compress well."""
-    return np.stack([keys.view(np.int64), sums], axis=1).view(np.uint8).T.tobytes()
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of 8-byte numbers, all first bytes first and so on: like bytes lie together and compress well."""
+    return np.stack([column.view(np.int64) for column in columns], axis=1).view(np.uint8).T.tobytes()
 
 
-def unpack(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    rows = [np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(16, -1).T).view(np.int64) for part in parts]
-    both = np.concatenate([np.zeros((0, 2), np.int64), *rows])
-    return both[:, 0].copy().view(np.uint64), both[:, 1].copy()
+def unpack(part: bytes, columns: int) -> list[np.ndarray]:
+    rows = np.ascontiguousarray(np.frombuffer(part, np.uint8).reshape(8 * columns, -1).T).view(np.int64)
+    return [column.copy() for column in rows.T]
 
 
 def _sent(block: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
@@ -96,46 +97,34 @@ def _sent(block: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Ta
     return pa.table({"bucket": pa.array(bucket[cuts]), "block": pa.array([block] * len(cuts), pa.int64()), "sums": pa.array(packed, pa.binary())})
 
 
-def _answers(sent: pa.Table) -> pa.Table:
-    """The sums over all blocks, to each block that asked and has another sum; block -1 gets the size of the corpus."""
-    parts = [unpack([part]) for part in sent["sums"].to_pylist()]
-    keys, sums = add_up(*(np.concatenate(both) for both in zip(*parts, strict=True)))
-    packed = []
-    for asked, own in parts:
-        total = sums[np.searchsorted(keys, asked)]
-        packed.append(pack(asked[total != own], total[total != own]))
-    known = sums[(keys & np.uint64(1) == 1) & (sums > 0)]
-    none = [None] * len(parts)
+def _answers(sent: pa.Table, signs: bool) -> pa.Table:
+    """The sums over all blocks (or just their signs) of the keys that each block sent, in its own order; block -1 gets the number of learned words."""
+    parts = [unpack(part, 2) for part in sent["sums"].to_pylist()]
+    keys, sums, place = add_up(np.concatenate([part[0] for part in parts]).view(np.uint64), np.concatenate([part[1] for part in parts]))
+    words = np.count_nonzero((keys & np.uint64(1) == 1) & (sums > 0))
+    totals = np.split((np.sign(sums) if signs else sums)[place], np.cumsum([len(part[0]) for part in parts])[:-1])
     return pa.table({
         "block": pa.array([*sent["block"].to_pylist(), -1], pa.int64()),
-        "sums": pa.array([*packed, b""], pa.binary()),
-        "tokens": pa.array([*none, int(known.sum())], pa.int64()),
-        "words": pa.array([*none, len(known)], pa.int64()),
+        "bucket": pa.array([*sent["bucket"].to_pylist(), -1], pa.int64()),
+        "sums": pa.array([*map(pack, totals), b""], pa.binary()),
+        "words": pa.array([*[None] * len(parts), words], pa.int64()),
     })
 
 
-def _totals(keys: np.ndarray, own: np.ndarray, answers: list[bytes]) -> Callable[[np.ndarray], np.ndarray]:
-    """Looks up sums over all blocks: the answered ones, else the block's own."""
-    keys, sums = add_up(keys, own)
-    asked, total = unpack(answers)
-    sums[np.searchsorted(keys, asked)] = total
-    return lambda wanted: sums[np.searchsorted(keys, wanted)]
+def _totals(place: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The answered sum of every key, given its place among the distinct ones."""
+    parts = [unpack(part, 1)[0] for part in answers.sort_by("bucket")["sums"].to_pylist()]
+    return np.concatenate([np.zeros(0, np.int64), *parts])[place]
 
 
 def _learned(rows: pa.Table, tokens: Tokens) -> np.ndarray:
     return np.repeat(rows["learn"].to_numpy(), tokens.lengths).astype(np.int64)
 
 
-def _counted(rows: pa.Table, buckets: int) -> pa.Table:
-    tokens = Tokens(rows["text"].to_pylist())
-    keys, counts = add_up(np.concatenate(tokens.runs), np.tile(_learned(rows, tokens), len(tokens.runs)))
-    return _sent(rows["block"][0].as_py(), keys, counts, buckets)
-
-
-def _counts(tokens: Tokens, learned: np.ndarray, answers: list[bytes]) -> list[np.ndarray]:
+def _counts(tokens: Tokens, answers: pa.Table) -> list[np.ndarray]:
     """How often the learned texts of all blocks hold each token's runs."""
-    total = _totals(np.concatenate(tokens.runs), np.tile(learned, len(tokens.runs)), answers)
-    return [total(run) for run in tokens.runs]
+    runs = np.concatenate(tokens.runs)
+    return np.split(_totals(add_up(runs, np.zeros(len(runs), np.int64))[2], answers), len(tokens.runs))
 
 
 def _followed(tokens: Tokens, counts: list[np.ndarray]) -> list[np.ndarray]:
@@ -147,11 +136,11 @@ def _followed(tokens: Tokens, counts: list[np.ndarray]) -> list[np.ndarray]:
     return followed
 
 
-def _gains(tokens: Tokens, learned: np.ndarray, counts: list[np.ndarray], total: int) -> tuple[np.ndarray, np.ndarray]:
+def _gains(tokens: Tokens, learned: np.ndarray, counts: list[np.ndarray], total: int, priors: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Per context, how much likelier it makes the learned tokens after it than its suffix does, each token judged as if it were not learned."""
     chance = np.maximum(counts[0], 1) / max(total, 1)
     keys, gains = [], []
-    for context, seen, before, prior in zip(tokens.contexts, counts[1:], _followed(tokens, counts), PRIORS, strict=True):
+    for context, seen, before, prior in zip(tokens.contexts, counts[1:], _followed(tokens, counts), priors, strict=True):
         gain = np.log((np.maximum(seen - 1, 0) / chance + prior) / (np.maximum(before - 1, 0) + prior))
         keys.append(context[before > 1])
         gains.append((np.rint(gain / GAIN_UNIT).astype(np.int64) * learned)[before > 1])
@@ -164,67 +153,57 @@ def _log_sum(count: np.ndarray, logs: np.ndarray) -> np.ndarray:
         return np.logaddexp(np.log(count), logs)
 
 
-def _weighed(rows: pa.Table, answers: pa.Table, buckets: int, total: int) -> pa.Table:
-    tokens = Tokens(rows["text"].to_pylist())
-    learned = _learned(rows, tokens)
-    counts = _counts(tokens, learned, answers["sums"].to_pylist())
-    return _sent(rows["block"][0].as_py(), *add_up(*_gains(tokens, learned, counts, total)), buckets)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", learn: str = "learn") -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", learn: str = "learn", priors: tuple[float, ...] = PRIORS) -> DataFrame:
     """``docs`` without ``text`` and ``learn``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Tokens are a text's lower-cased words and its end. Counts come from rows
     where ``learn`` is true. ``base_score`` adds up log10 of each token's
     smoothed share; ``n_known`` counts the tokens seen in learning. ``score``
-    is the text's log10 probability by the suffix tree over words, whose root
-    smooths each word's count towards the chance that ``tree`` gives its
-    letters, with as much weight as there are distinct words.
+    is the text's log10 probability by the suffix tree over words, with
+    contexts of up to as many words as there are ``priors``. Its root smooths
+    the words' counts towards the chance that ``tree`` gives their letters.
 
     Null texts count as empty. Repeated rows are rows like any other. Added
     columns replace those of the same name. An empty table gives an empty one.
     """
-    spark = docs.sparkSession
-    size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    learned_words = F.when(F.col(learn), F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1)
+    size, total = docs.agg(*(F.coalesce(F.sum(part), F.lit(0)) for part in (F.octet_length(text), learned_words))).first()
     blocks = int(size // BLOCK_BYTES) + 1
     row = F.struct(*(name for name in docs.columns if name not in (text, learn)))
     dealt = docs.select(row.alias("row"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("long"))
-    by_block = dealt.groupBy("block")
+    # All steps below share this one shuffle of the texts.
+    by_block = dealt.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("long")).groupBy("block")
+    new_words = SPELLED_SHARE * (total + 1)
+    shipped = docs.sparkSession.sparkContext.broadcast(tree)
 
     def count(rows: pa.Table) -> pa.Table:
-        return _counted(rows, blocks)
+        tokens = Tokens(rows["text"].to_pylist(), len(priors))
+        keys, counts, _ = add_up(np.concatenate(tokens.runs), np.tile(_learned(rows, tokens), len(tokens.runs)))
+        return _sent(rows["block"][0].as_py(), keys, counts, blocks)
 
     def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _weighed(rows, answers, blocks, total)
-
-    # Kept as a table: the corpus's size is needed before the gains, and both later steps read the counts.
-    path = run_dir(spark, "word_runs")
-    by_block.applyInArrow(count, SENT).groupBy("bucket").applyInArrow(_answers, ANSWERED).write.parquet(path)
-    answers = spark.read.schema(ANSWERED).parquet(path)
-    total, distinct = answers.where("block < 0").agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    counted = answers.where("block >= 0").select("block", "sums", F.lit(False).alias("gains"))
-
-    weighed = by_block.cogroup(counted.groupBy("block")).applyInArrow(weigh, SENT)
-    gains = weighed.groupBy("bucket").applyInArrow(_answers, ANSWERED).where("block >= 0").select("block", "sums", F.lit(True).alias("gains"))
-    norm = np.log10(total + SMOOTHING * (distinct + 1))
-    shipped = spark.sparkContext.broadcast(tree)
+        tokens = Tokens(rows["text"].to_pylist(), len(priors))
+        counts = _counts(tokens, answers)
+        keys, gains, _ = add_up(*_gains(tokens, _learned(rows, tokens), counts, total, priors))
+        return _sent(rows["block"][0].as_py(), keys, gains, blocks)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         texts = rows["text"].to_pylist()
-        tokens = Tokens(texts)
-        learned = _learned(rows, tokens)
+        tokens = Tokens(texts, len(priors))
         of_gains = answers["gains"].to_numpy()
-        counts = _counts(tokens, learned, answers.filter(pa.array(~of_gains))["sums"].to_pylist())
-        keys, own = _gains(tokens, learned, counts, total)
-        gain = _totals(keys, own, answers.filter(pa.array(of_gains))["sums"].to_pylist())
+        counts = _counts(tokens, answers.filter(pa.array(~of_gains)))
+        followed = _followed(tokens, counts)
+        # The contexts that were weighed, in the same order.
+        judged = [np.flatnonzero(before > 1) for before in followed]
+        contexts = np.concatenate([context[at] for context, at in zip(tokens.contexts, judged, strict=True)])
+        gain = _totals(add_up(contexts, np.zeros(len(contexts), np.int64))[2], answers.filter(pa.array(of_gains)))
+        gains = np.split(gain, np.cumsum([len(at) for at in judged])[:-1])
 
         # Natural logarithms: the letters of a very long word have a chance too small for a plain number.
-        spelled = np.log(distinct + 1) + np.log(10) * shipped.value.score_tokens(texts)
-        chance = _log_sum(counts[0], spelled) - np.log(total + distinct + 1)
-        for context, seen, before, prior in zip(tokens.contexts, counts[1:], _followed(tokens, counts), PRIORS, strict=True):
-            kept = np.flatnonzero(before > 1)
-            kept = kept[gain(context[kept]) > 0]
+        spelled = np.log(new_words) + np.log(10) * shipped.value.score_tokens(texts)
+        chance = _log_sum(counts[0], spelled) - np.log(total + new_words)
+        for seen, before, prior, at, gain in zip(counts[1:], followed, priors, judged, gains, strict=True):
+            kept = at[gain > 0]
             chance[kept] = _log_sum(seen[kept], np.log(prior) + chance[kept]) - np.log(before[kept] + prior)
 
         def per_text(values: np.ndarray) -> np.ndarray:
@@ -234,12 +213,30 @@ def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", learn: st
             "row": rows["row"],
             "n_tokens": tokens.lengths,
             "n_known": per_text((counts[0] > 0).astype(np.int64)),
-            "train_tokens": np.full(len(texts), total, np.int64),
-            "base_score": per_text(np.log10(counts[0] + SMOOTHING) - norm),
+            "counts": per_text(np.log10(counts[0] + SMOOTHING)),
             "score": per_text(chance / np.log(10)),
         })
 
-    added = {name: T.LongType() for name in ("n_tokens", "n_known", "train_tokens")} | {name: T.DoubleType() for name in ("base_score", "score")}
-    schema = T.StructType([dealt.schema["row"], *(T.StructField(name, kind) for name, kind in added.items())])
-    scored = by_block.cogroup(counted.unionByName(gains).groupBy("block")).applyInArrow(score, schema)
-    return with_added(scored, "row", {name: F.col(name) for name in added})
+    def answer_counts(sent: pa.Table) -> pa.Table:
+        return _answers(sent, signs=False)
+
+    def answer_gains(sent: pa.Table) -> pa.Table:
+        return _answers(sent, signs=True)
+
+    counted = by_block.applyInArrow(count, SENT).groupBy("bucket").applyInArrow(answer_counts, ANSWERED)
+    counts = counted.where("block >= 0").select("block", "bucket", "sums", F.lit(False).alias("gains"))
+    weighed = by_block.cogroup(counts.groupBy("block")).applyInArrow(weigh, SENT)
+    gains = weighed.groupBy("bucket").applyInArrow(answer_gains, ANSWERED).where("block >= 0").select("block", "bucket", "sums", F.lit(True).alias("gains"))
+    found = [T.StructField(name, T.LongType()) for name in ("n_tokens", "n_known")] + [T.StructField(name, T.DoubleType()) for name in ("counts", "score")]
+    scored = by_block.cogroup(counts.unionByName(gains).groupBy("block")).applyInArrow(score, T.StructType([dealt.schema["row"], *found]))
+
+    distinct = counted.where("block < 0").agg(F.sum("words")).scalar()
+    norm = F.log10(total + SMOOTHING * (distinct + 1))
+    added = {
+        "n_tokens": F.col("n_tokens"),
+        "n_known": F.col("n_known"),
+        "train_tokens": F.lit(total).cast("long"),
+        "base_score": F.col("counts") - F.col("n_tokens") * norm,
+        "score": F.col("score"),
+    }
+    return with_added(scored, "row", added)

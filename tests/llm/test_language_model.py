@@ -45,7 +45,7 @@ def test_counts_do_not_depend_on_slices(docs, tree, monkeypatch):
     assert np.allclose(tree.score_tokens(texts), whole)
 
 
-def plain_scores(texts, learned, tree):
+def plain_scores(texts, learned, tree, priors):
     """Each text's log10 probability by counts kept in dictionaries."""
     tokens = [[*(text or "").encode().lower().split(), None] for text in texts]
     runs, followed = Counter(), Counter()
@@ -60,13 +60,14 @@ def plain_scores(texts, learned, tree):
             for context in [(), *contexts]:
                 runs[*context, word] += 1
                 followed[context] += 1
-    total, distinct = followed[()], sum(len(run) == 1 for run in runs)
+    total = followed[()]
+    new = word_scores.SPELLED_SHARE * (total + 1)
 
     gains = Counter()
     for found, learn in zip(tokens, learned, strict=True):
         for word, contexts in places(found) if learn else ():
             chance = runs[word,] / total
-            for context, prior in zip(contexts, word_scores.PRIORS, strict=False):
+            for context, prior in zip(contexts, priors, strict=False):
                 seen, before = runs[*context, word], followed[context]
                 own = (seen - 1 + prior * chance) / (before - 1 + prior)
                 gains[context] += round(math.log(own / chance) / word_scores.GAIN_UNIT)
@@ -76,31 +77,32 @@ def plain_scores(texts, learned, tree):
     for found in tokens:
         scores.append(0.0)
         for word, contexts in places(found):
-            chance = (runs[word,] + (distinct + 1) * next(spelled)) / (total + distinct + 1)
-            for context, prior in zip(contexts, word_scores.PRIORS, strict=False):
+            chance = (runs[word,] + new * next(spelled)) / (total + new)
+            for context, prior in zip(contexts, priors, strict=False):
                 if gains[context] > 0:
                     chance = (runs[*context, word] + prior * chance) / (followed[context] + prior)
             scores[-1] += math.log10(chance)
     return scores
 
 
-@pytest.mark.parametrize("block_bytes", [10**9, 20_000])
-def test_scores_match_plain_counts_of_all_contexts(docs, tree, monkeypatch, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "priors"), [(10**9, (300.0,)), (20_000, (300.0,)), (20_000, (500.0, 5.0))])
+def test_scores_match_plain_counts_of_all_contexts(docs, tree, monkeypatch, block_bytes, priors):
     """However many blocks share the work. The columns bear names that the scores use themselves."""
     monkeypatch.setattr(word_scores, "BLOCK_BYTES", block_bytes)
     rows = docs.selectExpr("doc_id as block", "text", "doc_id % 4 != 0 as learn", "source as row", "1 as score")
-    got = {row.block: row.score for row in word_scores.score_texts(rows, tree).collect()}
+    got = {row.block: row.score for row in word_scores.score_texts(rows, tree, priors=priors).collect()}
     asked = rows.collect()
-    expected = plain_scores([row.text for row in asked], [row.learn for row in asked], tree)
+    expected = plain_scores([row.text for row in asked], [row.learn for row in asked], tree, priors)
     assert np.allclose([got[row.block] for row in asked], expected, rtol=1e-6)
 
 
 def test_packed_sums_come_back():
-    keys, sums = word_scores.add_up(np.array([7, 2**63 + 5, 7, 1], np.uint64), np.array([2, -4, 3, 0]))
+    keys, sums, place = word_scores.add_up(np.array([7, 2**63 + 5, 7, 1], np.uint64), np.array([2, -4, 3, 0]))
+    assert place.tolist() == [1, 2, 1, 0]
     assert keys.tolist() == [1, 7, 2**63 + 5] and sums.tolist() == [0, 5, -4]
-    again = word_scores.unpack([word_scores.pack(keys[:1], sums[:1]), b"", word_scores.pack(keys[1:], sums[1:])])
-    assert again[0].tolist() == keys.tolist() and again[1].tolist() == sums.tolist()
-    assert [len(part) for part in word_scores.add_up(keys[:0], sums[:0])] == [0, 0]
+    again = word_scores.unpack(word_scores.pack(keys, sums), 2)
+    assert again[0].view(np.uint64).tolist() == keys.tolist() and again[1].tolist() == sums.tolist()
+    assert [len(part) for part in word_scores.add_up(keys[:0], sums[:0])] == [0, 0, 0]
 
 
 def check_scores(frame, tree):
@@ -133,7 +135,7 @@ def test_held_out_texts_are_likelier_than_their_letters_in_another_order(spark):
     rows = queries.run_language_scores(spark, f"{data_root()}/sf0.01").where("held_out").collect()
     assert all(row.score < 0 for row in rows)
     # Closer than word frequencies, though these give every unseen word the same share.
-    assert sum(row.score for row in rows) > 0.9 * sum(row.base_score for row in rows)
+    assert sum(row.score for row in rows) > 0.95 * sum(row.base_score for row in rows)
 
 
 def test_word_order_counts(spark):
