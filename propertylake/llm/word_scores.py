@@ -38,8 +38,12 @@ SENT = "bucket long, block long, sums binary"
 ANSWERED = "block long, bucket long, sums binary, words long"
 
 
+def _numbers(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) & ~np.uint64(3) | np.uint64(1)
+
+
 def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Numbers of runs of words. Their low 16 bits are 0, which saves room when they are sent; single words are odd."""
+    """Numbers of runs of words. Their low 16 bits are 0, which saves room when they are sent; single words end in the bits 01."""
     number = before * np.uint64(0x9E3779B97F4A7C15) + word
     number = (number ^ (number >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return (number ^ (number >> np.uint64(32))) & np.uint64(0xFFFFFFFFFFFF0000)
@@ -49,21 +53,23 @@ class Tokens:
     """The tokens of some texts, one after the other, with the run of words that ends at each."""
 
     def __init__(self, texts: list[str | None], longest: int):
-        place: dict[bytes, int] = {END: 0}
-        found = []
+        words: list[bytes] = []
+        ends = []
         for text in texts:
-            words = [*lower_spaced_words(text), END]
-            found.append(np.fromiter((place.setdefault(word, len(place)) for word in words), np.int64, len(words)))
-        self.lengths = np.array([len(words) for words in found], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        number = np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place)) | np.uint64(1)
+            words += lower_spaced_words(text)
+            words.append(END)
+            ends.append(len(words))
+        self.lengths = np.diff(ends, prepend=0)
+        self.starts = np.array(ends, np.int64) - self.lengths
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        number = _numbers(coded.dictionary.to_pylist())
         # The runs of one word, two and so on that end at each token, and the contexts of up to ``longest`` words: the runs before it.
-        self.runs = [number[np.concatenate(found or [np.zeros(0, np.int64)])]]
+        self.runs = [number[coded.indices.to_numpy()]]
         self.contexts = []
-        for words in range(longest):
+        for length in range(longest):
             before = np.roll(self.runs[-1], 1)
             # No two words stand before a first word; 0 numbers no run.
-            before[self.starts] = 0 if words else number[0]
+            before[self.starts] = 0 if length else _numbers([END])[0]
             self.contexts.append(before)
             self.runs.append(_joined(before, self.runs[0]))
 
@@ -79,6 +85,14 @@ def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0], place
 
 
+def count_runs(runs: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``add_up`` of ones and zeros without the places. The free second bit holds the value, as plain sorting is much faster."""
+    both = np.sort(runs | learned.astype(np.uint64) << np.uint64(1))
+    keys = both & ~np.uint64(2)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat((both & np.uint64(2)).astype(np.int64) >> 1, first)
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of 8-byte numbers, all first bytes first and so on: like bytes lie together and compress well."""
     return np.stack([column.view(np.int64) for column in columns], axis=1).view(np.uint8).T.tobytes()
@@ -178,7 +192,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", learn: st
 
     def count(rows: pa.Table) -> pa.Table:
         tokens = Tokens(rows["text"].to_pylist(), len(priors))
-        keys, counts, _ = add_up(np.concatenate(tokens.runs), np.tile(_learned(rows, tokens), len(tokens.runs)))
+        keys, counts = count_runs(np.concatenate(tokens.runs), np.tile(_learned(rows, tokens), len(tokens.runs)))
         return _sent(rows["block"][0].as_py(), keys, counts, blocks)
 
     def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:

@@ -100,6 +100,8 @@ def test_packed_sums_come_back():
     keys, sums, place = word_scores.add_up(np.array([7, 2**63 + 5, 7, 1], np.uint64), np.array([2, -4, 3, 0]))
     assert place.tolist() == [1, 2, 1, 0]
     assert keys.tolist() == [1, 7, 2**63 + 5] and sums.tolist() == [0, 5, -4]
+    counted = word_scores.count_runs(np.array([5, 2**63, 5, 9, 5], np.uint64), np.array([1, 1, 0, 0, 1]))
+    assert [part.tolist() for part in counted] == [[5, 9, 2**63], [2, 0, 1]]
     again = word_scores.unpack(word_scores.pack(keys, sums), 2)
     assert again[0].view(np.uint64).tolist() == keys.tolist() and again[1].tolist() == sums.tolist()
     assert [len(part) for part in word_scores.add_up(keys[:0], sums[:0])] == [0, 0, 0]
