@@ -177,6 +177,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, text: str = "text", learn: st
     contexts of up to as many words as there are ``priors``. Its root smooths
     the words' counts towards the chance that ``tree`` gives their letters.
 
+    Words count by hashes of 62 random bits; two words of one hash, of which a
+    billion words hold 0.1 pairs on average, would share their count.
+
     Null texts count as empty. Repeated rows are rows like any other. Added
     columns replace those of the same name. An empty table gives an empty one.
     """
