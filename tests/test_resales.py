@@ -11,7 +11,7 @@ from propertylake.operators.market import HOME
 from propertylake.schema import MESSAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from propertylake.streaming import jobs, jobs_sql
 from propertylake.streaming.resales import resale_notices
-from propertylake.streaming.sinks import AVAILABLE_NOW, await_all, read_latest_rows, start_result_table, stream_folder
+from propertylake.streaming.sinks import AVAILABLE_NOW, await_all, read_latest_rows, start_result_table, state_on_disk, stream_folder, stream_table
 from tests.conftest import assert_same_rows, data_root, duck_rows, rows_of
 
 
@@ -48,3 +48,18 @@ def test_late_sales_correct_notices_after_a_restart(spark, scratch):
         ("9", date(2020, 1, 1), 60, date(2019, 1, 1), 30),
     ]
     assert notices() == expected and notices() == expected
+
+
+def test_homes_are_grouped_without_a_python_call_each(spark):
+    folder = f"{data_root()}/sf0.001"
+    notices = resale_notices(jobs.messages_stream(spark, folder), stream_table(spark, folder, "transfers_raw", RAW_SCHEMA))
+    plan = notices._jdf.queryExecution().analyzed().toString()
+    assert "PandasWithState" not in plan and "MapInArrow" in plan
+
+
+def test_state_on_disk_leaves_the_settings_as_they_were(spark):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    with state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get(name)
+    assert spark.conf.get(name, None) == before
