@@ -47,8 +47,20 @@ def create_store(clean: DataFrame, store: str) -> None:
     _write_month(line_totals(spark.read.parquet(f"{store}/sales")), f"{store}/totals", START)
 
 
-def apply_month(spark: SparkSession, store: str, month: date, rows: DataFrame) -> None:
-    """Bring the totals up to date with one monthly file, after all earlier ones; an added row never undoes a change."""
+def sales_to_replace(spark: SparkSession, store: str, updates: DataFrame) -> DataFrame:
+    """The stored sales under an id of ``updates``, found in one search and stored apart."""
+    path = run_dir(spark, "sales_to_replace")
+    write_table(spark.read.parquet(f"{store}/sales").join(updates.select("transaction_id"), "transaction_id", "left_semi"), path)
+    return spark.read.parquet(path)
+
+
+def apply_month(spark: SparkSession, store: str, month: date, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    """Bring the totals up to date with one monthly file, after all earlier ones; an added row never undoes a change.
+
+    Who applies several files passes ``replaced``, the stored sales under any
+    of their ids, so that the store is searched once and not for each file.
+    """
+    replaced = replaced or spark.read.parquet(f"{store}/sales")
     last = rows.groupBy("transaction_id").agg(F.max_by(F.struct(*rows.columns), version_order()).alias("last"), F.max(version_order()).alias("version"))
     cleaned = with_year(clean_transactions(last.select("last.*"), keep_id=True)).select(*_FIELDS)
     _write_month(cleaned.join(last.select("transaction_id", "version"), "transaction_id"), f"{store}/changes", month)
@@ -58,7 +70,7 @@ def apply_month(spark: SparkSession, store: str, month: date, rows: DataFrame) -
     known = changes.where(F.col("file_month") < month).groupBy("transaction_id")
     known = known.agg(F.max_by(F.struct(*_FIELDS), "version").alias("old"), F.max("version").alias("old_version"))
     newer = new.join(known, "transaction_id", "left").where("old_version is null or version > old_version")
-    first = spark.read.parquet(f"{store}/sales").join(newer.where("old_version is null").select("transaction_id"), "transaction_id", "left_semi")
+    first = replaced.join(newer.where("old_version is null").select("transaction_id"), "transaction_id", "left_semi")
     before = spark.read.schema(_TOTALS).parquet(f"{store}/totals").where(F.col("file_month") < month)
     before = before.where(F.col("file_month") == before.agg(F.max("file_month")).first()[0]).drop("file_month")
     parts = [before, line_totals(newer.select("new.*")), line_totals(newer.where("old is not null").select("old.*"), -1), line_totals(first, -1)]
@@ -75,6 +87,7 @@ def run_update_reports_by_month(spark: SparkSession, folder: str, store: str | N
     store = store or run_dir(spark, "monthly_reports")
     create_store(clean_sales(spark, folder, keep_id=True), store)
     updates = read_table(spark, folder, "sale_updates")
+    replaced = sales_to_replace(spark, store, updates)
     for row in updates.select("file_month").distinct().orderBy("file_month").collect():
-        apply_month(spark, store, row.file_month, updates.where(F.col("file_month") == row.file_month))
+        apply_month(spark, store, row.file_month, updates.where(F.col("file_month") == row.file_month), replaced)
     return dashboard_lines(spark, store)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from datetime import date
 
 import numpy as np
@@ -102,6 +103,22 @@ def test_a_month_applied_again_changes_nothing(spark, scratch):
         assert shown() == once
 
 
+def test_several_months_search_the_stored_sales_once(spark, scratch):
+    sale = dict.fromkeys(RAW_COLUMNS) | {"transaction_id": "a", "price": "100", "transfer_date": "2020-05-01", "county": "Alpha"}
+    raw = spark.createDataFrame([sale, sale | {"transaction_id": "b"}, sale | {"transaction_id": "c"}], RAW_SCHEMA)
+    monthly_reports.create_store(clean_transactions(raw, keep_id=True), f"{scratch}/whole")
+    changed = [sale | {"transaction_id": name, "county": "Beta", "record_status": "C", "file_month": date(2026, i, 1), "row_no": i} for i, name in enumerate("ab", 1)]
+    updates = spark.createDataFrame(changed, UPDATES)
+    replaced = monthly_reports.sales_to_replace(spark, f"{scratch}/whole", updates)
+    assert sorted(row.transaction_id for row in replaced.collect()) == ["a", "b"]
+    # A store without its sales shows that no month reads them again.
+    shutil.copytree(f"{scratch}/whole", f"{scratch}/store", ignore=shutil.ignore_patterns("sales"))
+    for month in (date(2026, 1, 1), date(2026, 2, 1)):
+        monthly_reports.apply_month(spark, f"{scratch}/store", month, updates.where(updates.file_month == month), replaced)
+    lines = rows_of(monthly_reports.dashboard_lines(spark, f"{scratch}/store").where("report = 'county'"))
+    assert [row[2:4] for row in lines] == [("Alpha", 2), ("Beta", 1), ("Alpha", 1), ("Beta", 2)]
+
+
 def test_percentiles_keep_within_a_hundredth(spark, scratch):
     rng = np.random.default_rng(4)
     sizes = {("Alpha", 2019): 30_000, ("Alpha", 2020): 3, ("Alpha", 2022): 50_000, ("Beta", 2020): 7}
