@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from propertylake.models.storage import save_model
 from propertylake.operators.splits import hash_bucket
 from propertylake.schema import PRICE_MODEL_CATEGORIES
+from propertylake.session import run_dir
 
 FOLDS = 10
 # How many sales at the overall mean each value starts with.
 PRIOR_SALES = 10
 FEATURES = [f"{name}_mean" for name in PRICE_MODEL_CATEGORIES]
+# The categories that are free text; the others are codes.
+TEXTS = {"postcode"}
 
 
 def _values() -> Column:
@@ -39,6 +42,8 @@ def _with_means(rows: DataFrame, means: DataFrame, also: str | None = None) -> D
     """``rows`` with the mean of each of their category values, NULL where it is unknown; column ``also`` must agree too."""
     for name, feature in zip(PRICE_MODEL_CATEGORIES, FEATURES, strict=True):
         own = means.where(F.col("category") == name).select(F.struct("value", *([also] if also else [])).alias("_key"), F.col("mean").alias(feature))
+        # Codes have a handful of values, so that every task can hold their means and no row has to move to them.
+        own = own if name in TEXTS else F.broadcast(own)
         key = F.struct(F.col(name).cast("string").alias("value"), *([also] if also else []))
         rows = rows.join(own, key == F.col("_key"), "left").drop("_key")
     return rows
@@ -49,10 +54,24 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(logs)
 
 
-def training_features(train: DataFrame) -> DataFrame:
-    """``train`` (transaction_id, price and the categories) with a mean per category from other folds than the row's own."""
-    rows = train.withColumn("fold", hash_bucket(F.col("transaction_id"), seed=7, buckets=FOLDS))
-    counts = rows.select("fold", "price", _values()).groupBy("category", "value", "fold").agg(F.count("*").alias("n"), F.sum(F.col("price").cast("decimal(20,0)")).alias("total"))
+def _with_fold(train: DataFrame) -> DataFrame:
+    return train.withColumn("fold", hash_bucket(F.col("transaction_id"), seed=7, buckets=FOLDS))
+
+
+def value_sums(train: DataFrame) -> DataFrame:
+    """Sales and their total price per category value and fold, stored: all means come from these, and ``train`` is read once for them."""
+    sums = [F.count("*").alias("n"), F.sum(F.col("price").cast("decimal(20,0)")).alias("total")]
+    path = run_dir(train.sparkSession, "price_sums")
+    _with_fold(train).select("fold", "price", _values()).groupBy("category", "value", "fold").agg(*sums).write.parquet(path)
+    return train.sparkSession.read.parquet(path)
+
+
+def training_features(train: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """``train`` (transaction_id, price and the categories) with a mean per category from other folds than the row's own.
+
+    ``counts`` are its :func:`value_sums`, if at hand.
+    """
+    counts = counts or value_sums(train)
     whole = counts.groupBy(F.struct("category", "value").alias("all")).agg(F.sum("n").alias("all_n"), F.sum("total").alias("all_total"))
     # Every sale has one value of each category, so any category gives the sums of a fold.
     folds = counts.where(F.col("category") == PRICE_MODEL_CATEGORIES[0]).groupBy("fold").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
@@ -61,7 +80,7 @@ def training_features(train: DataFrame) -> DataFrame:
     others = folds.select("fold", F.coalesce(overall, F.lit(0.0)).alias("overall"))
     known = counts.join(whole, F.struct("category", "value") == F.col("all"))
     mean = _mean(F.col("all_n") - F.col("n"), F.col("all_total") - F.col("total"), F.col("overall"))
-    return _with_means(rows, known.join(others, "fold").withColumn("mean", mean), "fold")
+    return _with_means(_with_fold(train), known.join(F.broadcast(others), "fold").withColumn("mean", mean), "fold")
 
 
 @dataclass
@@ -91,10 +110,11 @@ class PriceMeansModel:
 def fit_means_model(train: DataFrame) -> PriceMeansModel:
     """Fit on priced clean sales with their id."""
     train = train.select("transaction_id", "price", *PRICE_MODEL_CATEGORIES)
-    rows = _vectors(training_features(train)).withColumn("label", F.log1p(F.greatest(F.col("price"), F.lit(0)).cast("double")))
+    counts = value_sums(train)
+    rows = _vectors(training_features(train, counts)).withColumn("label", F.log1p(F.greatest(F.col("price"), F.lit(0)).cast("double")))
     regression = LinearRegression(featuresCol="features", labelCol="label").fit(rows.select("features", "label"))
-    price = F.col("price").cast("decimal(20,0)")
-    overall = F.lit(train.agg((F.sum(price).cast("double") / F.count("*")).alias("mean")).first()["mean"])
-    means = train.select("price", _values()).groupBy("category", "value").agg(_mean(F.count("*"), F.sum(price), overall).alias("mean"))
+    n, total = F.sum("n"), F.sum("total")
+    overall = F.lit(counts.where(F.col("category") == PRICE_MODEL_CATEGORIES[0]).agg((total.cast("double") / n).alias("mean")).first()["mean"])
+    means = counts.groupBy("category", "value").agg(_mean(n, total, overall).alias("mean"))
     every = train.sparkSession.range(1).select(F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("value"), overall.alias("mean"))
     return PriceMeansModel(means.unionByName(every), regression)
