@@ -14,6 +14,8 @@ answer with the sums in the same order, so that no hash is sent back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -38,7 +40,7 @@ SENT = "bucket long, block long, sums binary"
 ANSWERED = "block long, bucket long, sums binary, words long"
 
 
-def _numbers(words: list[bytes]) -> np.ndarray:
+def _numbers(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) & ~np.uint64(3) | np.uint64(1)
 
 
@@ -62,9 +64,10 @@ class Tokens:
         self.lengths = np.diff(ends, prepend=0)
         self.starts = np.array(ends, np.int64) - self.lengths
         coded = pa.array(words, pa.binary()).dictionary_encode()
-        number = _numbers(coded.dictionary.to_pylist())
+        # The distinct words' numbers, and the place of every token's word among them.
+        self.words, self.word = _numbers(coded.dictionary.to_numpy(zero_copy_only=False)), coded.indices.to_numpy()
         # The runs of one word, two and so on that end at each token, and the contexts of up to ``longest`` words: the runs before it.
-        self.runs = [number[coded.indices.to_numpy()]]
+        self.runs = [self.words[self.word]]
         self.contexts = []
         for length in range(longest):
             before = np.roll(self.runs[-1], 1)
@@ -74,9 +77,21 @@ class Tokens:
             self.runs.append(_joined(before, self.runs[0]))
 
 
+def places_in_order(keys: np.ndarray) -> np.ndarray:
+    """The places of ``keys`` in rising order. Each place is sorted within its key's low bits, as plain sorting is much faster."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    both = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    order = (both & low).view(np.int64)
+    found = keys[order]
+    if np.any(found[1:] < found[:-1]):
+        # Some keys differ in their low bits only. Stable sorting is fast where little is out of order.
+        order = order[np.argsort(found, kind="stable")]
+    return order
+
+
 def add_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the sum of each one's whole-numbered values, and the place of every given key among them."""
-    order = np.argsort(keys)
+    order = places_in_order(keys)
     keys = keys[order]
     new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
     first = np.flatnonzero(new)
@@ -95,7 +110,7 @@ def count_runs(runs: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of 8-byte numbers, all first bytes first and so on: like bytes lie together and compress well."""
-    return np.stack([column.view(np.int64) for column in columns], axis=1).view(np.uint8).T.tobytes()
+    return np.ascontiguousarray(np.stack([column.view(np.int64) for column in columns], axis=1).view(np.uint8).T).tobytes()
 
 
 def unpack(part: bytes, columns: int) -> list[np.ndarray]:
@@ -137,8 +152,10 @@ def _learned(rows: pa.Table, tokens: Tokens) -> np.ndarray:
 
 def _counts(tokens: Tokens, answers: pa.Table) -> list[np.ndarray]:
     """How often the learned texts of all blocks hold each token's runs."""
-    runs = np.concatenate(tokens.runs)
-    return np.split(_totals(add_up(runs, np.zeros(len(runs), np.int64))[2], answers), len(tokens.runs))
+    runs = np.concatenate([tokens.words, *tokens.runs[1:]])
+    totals = _totals(add_up(runs, np.zeros(len(runs), np.int64))[2], answers)
+    words, longer = np.split(totals, [len(tokens.words)])
+    return [words[tokens.word], *np.split(longer, len(tokens.runs) - 1)]
 
 
 def _followed(tokens: Tokens, counts: list[np.ndarray]) -> list[np.ndarray]:

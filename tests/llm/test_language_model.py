@@ -107,6 +107,14 @@ def test_packed_sums_come_back():
     assert [len(part) for part in word_scores.add_up(keys[:0], sums[:0])] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("bits", [0, 3, 20, 63])
+def test_keys_are_ordered_by_all_their_bits(bits):
+    """Also where many keys are alike in their high bits; equal keys keep their order."""
+    keys = np.random.default_rng(bits).integers(0, 2**bits, 5000, np.uint64) | np.uint64(2**63)
+    assert word_scores.places_in_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+    assert word_scores.places_in_order(keys[:0]).tolist() == []
+
+
 def check_scores(frame, tree):
     rows = frame.select("doc_id", "text").collect()
     tokens = [[*(row.text or "").encode().lower().split(), None] for row in rows]
