Double registrations: join only sales close to another of their home

Symptom: double_registrations shuffled 946 MB for 0.07 GB of input (1.7 million sales).
Evidence: the plan read, cleaned and updated the sales once for each side of its self-join, then sent every sale four more times to find a few hundred pairs.
Fix: one window per home and span of time keeps the sales with another one within 90 days; both sides of the join read that one result.
Effect: at 1 GB of input CPU 759 -> 389 s, shuffle 7.55 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.62 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 3428 -> 1740 s, shuffle 58.50 -> 24.80 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 3.74 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 419 -> 252 MB; with hot keys, at 1 GB of input CPU 778 -> 514 s, shuffle 7.51 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.62 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -55,17 +55,36 @@ def property_resales(clean: DataFrame) -> DataFrame:
     return paired.where("previous_date is not null").withColumn("growth", F.col("price") / F.col("previous_price"))
 
 
+def close_sales(sales: DataFrame, days: int) -> DataFrame:
+    """Rows with another one of their home at most ``days`` before or after them, each with its ``period`` of that length.
+
+    Two such rows lie in one period or in two that follow each other. Every
+    span holds three periods and shares the last with the next span, so they
+    always meet in one, and a home with very many sales is spread over its
+    spans. A row of a shared period may come out twice.
+    """
+    period = F.col("period")
+    spans = F.array_distinct(F.array(F.floor((period - 1) / 2), F.floor(period / 2)))
+    dealt = sales.withColumn("period", F.floor(F.unix_date("transfer_date") / days)).withColumn("span", F.explode(spans))
+    in_turn = Window.partitionBy(*HOME, "span").orderBy("transfer_date")
+    before = F.date_diff("transfer_date", F.lag("transfer_date").over(in_turn))
+    after = F.date_diff(F.lead("transfer_date").over(in_turn), "transfer_date")
+    # A join on the period would ask for it on one side only, and Spark would then work out both sides apart.
+    return dealt.withColumn("gap", F.least(before, after)).where((F.col("gap") <= days) & period.isNotNull()).drop("span", "gap")
+
+
 def double_registrations(clean: DataFrame, days: int = 90) -> DataFrame:
     """Two sales of one home under different ids, at most ``days`` apart and a tenth of the higher price.
 
-    Sales are cut into periods of ``days``; each meets those of its own period
-    and of the two beside it, so a home with very many sales is spread over its
-    periods. Rows equal in id, home, date and price are one sale.
+    Few sales have another of their home so close, so only these are compared.
+    Each meets those of its own period of ``days`` and of the two beside it, so
+    a home with very many sales is spread over its periods. Rows equal in id,
+    home, date and price are one sale.
     """
-    sales = home_sales(clean).select("transaction_id", *HOME, "transfer_date", "price").distinct()
-    period = F.floor(F.unix_date("transfer_date") / days)
-    others = sales.select(*HOME, *(F.col(name).alias(f"other_{name}") for name in ("transaction_id", "transfer_date", "price")), F.explode(F.array(period - 1, period, period + 1)).alias("period"))
-    met = sales.withColumn("period", period).join(others, [*HOME, "period"])
+    sales = close_sales(home_sales(clean).select("transaction_id", *HOME, "transfer_date", "price"), days).distinct()
+    others = sales.withColumn("shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).withColumn("period", F.col("period") + F.col("shift"))
+    others = others.select(*HOME, "period", *(F.col(name).alias(f"other_{name}") for name in ("transaction_id", "transfer_date", "price")))
+    met = sales.join(others, [*HOME, "period"])
     gap = F.abs(F.date_diff("transfer_date", "other_transfer_date"))
     # Whole numbers: ten times the difference exceeds a price just when the difference exceeds a tenth of it, rounded down.
     close = F.abs(F.col("price") - F.col("other_price")) <= F.call_function("div", F.greatest("price", "other_price"), F.lit(10))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 import shutil
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -17,6 +19,7 @@ from propertylake.operators.clean import clean_transactions
 from propertylake.schema import RAW_COLUMNS, RAW_SCHEMA
 from propertylake.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root, duck_rows, rows_of
+from tests.test_plans import plan_of
 
 UPDATES = ", ".join([*(f"{name} string" for name in RAW_COLUMNS), "file_month date", "row_no bigint"])
 CASES = [
@@ -67,6 +70,27 @@ def test_index_of_one_cell(spark):
     assert math.isclose(index[2020], 50) and math.isclose(index[2021], 200)
 
 
+def test_double_registrations_equal_a_comparison_of_all_sales(spark):
+    """Also around the ends of periods, with repeated rows and ids, and with rows that lack something."""
+    rng = np.random.default_rng(8)
+    rows = [(f"t{rng.integers(300)}", "01234", str(home), "0", date(1969, 6, 1) + timedelta(int(day)), int(price)) for home, day, price in zip(rng.integers(1, 9, 400), rng.integers(0, 2000, 400), rng.integers(90, 111, 400), strict=True)]
+    rows += [("a", "01234", "90", "0", date(2020, 1, 1), 100), ("b", "01234", "90", "0", date(2020, 3, 31), 100), ("c", "01234", "90", "0", date(2020, 6, 30), 100)]
+    odd = [("d", "UNKNOWN", "1", "0", date(2020, 1, 1), 100), ("e", "01234", "90", "0", None, 100), ("f", "01234", "90", "0", date(2020, 1, 1), None), (None, "01234", "90", "0", date(2020, 1, 1), 100)]
+    clean = spark.createDataFrame([*rows, *rows[:50], *odd, *odd], "transaction_id string, postcode string, paon string, saon string, transfer_date date, price bigint")
+    expected = {
+        (one[0], other[0], *one[1:4], one[4], other[4], one[5], other[5])
+        for one, other in product(rows, rows)
+        if one[0] < other[0] and one[1:4] == other[1:4] and abs((one[4] - other[4]).days) <= 90 and 10 * abs(one[5] - other[5]) <= max(one[5], other[5])
+    }
+    assert ("a", "b") in {pair[:2] for pair in expected} and ("b", "c") not in {pair[:2] for pair in expected}
+    assert rows_of(operators.double_registrations(clean)) == sorted(expected)
+
+
+def test_double_registrations_read_the_sales_once(spark):
+    plan = plan_of(market.run_double_registrations(spark, f"{data_root()}/sf0.001"))
+    assert len(re.findall(r"FileScan.*transfers_raw", plan)) == 1 and plan.count("Window [") == 1
+
+
 def test_own_earlier_rows_are_no_comparables(spark):
     days = [("a", date(2020, 1, 1), 10), ("b", date(2020, 1, 1), 30), ("a", date(2020, 12, 31), 20), ("c", date(2021, 1, 1), 50), ("c", date(2021, 1, 1), 50)]
     clean = spark.createDataFrame([(*row, "01234", 1) for row in days], "transaction_id string, transfer_date date, price bigint, postcode string, property_type int")
