Monthly reports: read each monthly file and each comparison once

Symptom: update_reports_by_month read 13.1 million rows for 1.7 million sales and 0.2 million updates in 12 monthly files.
Evidence: every month searched the files of all months twice for its own rows, and compared its sales with all earlier changes once for each of three sums.
Fix: the files are stored with a folder for each month; a month's newer versions are stored once, and sales that come and go are summed together.
Effect: at 1 GB of input CPU 721 -> 621 s, shuffle 2.07 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1988 -> 1748 s, shuffle 19.43 -> 17.97 GB, spill 0.00 -> 0.00 GB, read 25.44 -> 14.34 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 306 -> 271 MB; with hot keys, at 1 GB of input CPU 758 -> 611 s, shuffle 2.07 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -54,6 +54,13 @@ def sales_to_replace(spark: SparkSession, store: str, updates: DataFrame) -> Dat
     return spark.read.parquet(path)
 
 
+def files_by_month(spark: SparkSession, updates: DataFrame) -> DataFrame:
+    """``updates`` stored apart with a folder for each month, so that applying a month reads its own rows only."""
+    path = run_dir(spark, "files_by_month")
+    write_table(updates.hint("rebalance", "file_month"), path, partition_by=["file_month"])
+    return spark.read.schema(updates.schema).parquet(path)
+
+
 def apply_month(spark: SparkSession, store: str, month: date, rows: DataFrame, replaced: DataFrame | None = None) -> None:
     """Bring the totals up to date with one monthly file, after all earlier ones; an added row never undoes a change.
 
@@ -70,11 +77,16 @@ def apply_month(spark: SparkSession, store: str, month: date, rows: DataFrame, r
     known = changes.where(F.col("file_month") < month).groupBy("transaction_id")
     known = known.agg(F.max_by(F.struct(*_FIELDS), "version").alias("old"), F.max("version").alias("old_version"))
     newer = new.join(known, "transaction_id", "left").where("old_version is null or version > old_version")
+    # Stored, or each of its uses below would read and compare the changes of all months again.
+    path = run_dir(spark, "newer_versions")
+    write_table(newer, path)
+    newer = spark.read.schema(newer.schema).parquet(path)
     first = replaced.join(newer.where("old_version is null").select("transaction_id"), "transaction_id", "left_semi")
+    comes, goes = F.lit(1).alias("sign"), F.lit(-1).alias("sign")
+    moved = newer.select("new.*", comes).unionByName(newer.where("old is not null").select("old.*", goes)).unionByName(first.select(*_FIELDS, goes))
     before = spark.read.schema(_TOTALS).parquet(f"{store}/totals").where(F.col("file_month") < month)
     before = before.where(F.col("file_month") == before.agg(F.max("file_month")).first()[0]).drop("file_month")
-    parts = [before, line_totals(newer.select("new.*")), line_totals(newer.where("old is not null").select("old.*"), -1), line_totals(first, -1)]
-    _write_month(added_totals(parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])), f"{store}/totals", month)
+    _write_month(added_totals(before.unionByName(line_totals(moved, F.col("sign")))), f"{store}/totals", month)
 
 
 def dashboard_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -88,6 +100,7 @@ def run_update_reports_by_month(spark: SparkSession, folder: str, store: str | N
     create_store(clean_sales(spark, folder, keep_id=True), store)
     updates = read_table(spark, folder, "sale_updates")
     replaced = sales_to_replace(spark, store, updates)
-    for row in updates.select("file_month").distinct().orderBy("file_month").collect():
-        apply_month(spark, store, row.file_month, updates.where(F.col("file_month") == row.file_month), replaced)
+    files = files_by_month(spark, updates)
+    for row in files.select("file_month").distinct().orderBy("file_month").collect():
+        apply_month(spark, store, row.file_month, files.where(F.col("file_month") == row.file_month), replaced)
     return dashboard_lines(spark, store)

@@ -143,6 +143,18 @@ def test_several_months_search_the_stored_sales_once(spark, scratch):
     assert [row[2:4] for row in lines] == [("Alpha", 2), ("Beta", 1), ("Alpha", 1), ("Beta", 2)]
 
 
+def test_a_month_reads_its_own_rows_only(spark):
+    """Repeated rows, empty texts and missing fields stay as they are."""
+    sale = dict.fromkeys(RAW_COLUMNS) | {"transaction_id": "a", "county": "", "record_status": "A", "row_no": 1}
+    months = [date(2026, i, 1) for i in (1, 2, 3)]
+    updates = spark.createDataFrame([{**sale, "file_month": month} for month in months for _ in range(2)], UPDATES)
+    files = monthly_reports.files_by_month(spark, updates)
+    assert rows_of(files.select(*updates.columns)) == rows_of(updates)
+    read = [files.where(files.file_month == month).select("row_no") for month in months]
+    assert all(rows.count() == 2 and "PartitionFilters: [isnotnull(file_month" in plan_of(rows) for rows in read)
+    assert monthly_reports.files_by_month(spark, updates.limit(0)).count() == 0
+
+
 def test_percentiles_keep_within_a_hundredth(spark, scratch):
     rng = np.random.default_rng(4)
     sizes = {("Alpha", 2019): 30_000, ("Alpha", 2020): 3, ("Alpha", 2022): 50_000, ("Beta", 2020): 7}
